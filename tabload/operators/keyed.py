@@ -69,7 +69,10 @@ def last_written(records: DataFrame, key: str | Sequence[str], order: Sequence[s
     records unique within a key for the result to be deterministic.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])
+    packed = F.struct(
+        *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)],
+        *[F.col(c) for c in values],
+    )
     return records.groupBy(*keys).agg(F.max(packed).alias("_last")).select(
         *keys, *[F.col(f"_last.{c}").alias(c) for c in values]
     )
@@ -134,6 +137,8 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     if family not in fams:
         raise ValueError(f"the table has no column family {family!r}; it has {sorted(fams)}")
     extra = [position] if position else []
+    if position and position not in table.columns:
+        table = table.withColumn(position, F.lit(None).cast(updates.schema[position].dataType))
     t = table.select(KEY, *fams, *extra, F.lit(0).alias("_src"))
     upd_cols = []
     for f in fams:
