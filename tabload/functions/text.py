@@ -14,6 +14,7 @@ import gzip
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 LINE_BREAK = "\r\n|\r|\n"
@@ -35,7 +36,7 @@ def split_text_lines(text: Column | str) -> Column:
     ).otherwise(parts)
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip members; apply only to rows known to be gzip."""
     return pd.Series(
