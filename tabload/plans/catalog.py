@@ -104,6 +104,16 @@ def register_table(spark: SparkSession, name: str, data_path: str, home: str) ->
     return True
 
 
+def ensure_column(spark: SparkSession, name: str, column: str, ddl_type: str) -> None:
+    """Add a nullable column to the table definition if it lacks one of that name.
+
+    Versions written before the column existed read it as null.
+    """
+    if column not in spark.table(name).columns:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS (`{column}` {ddl_type})")
+        spark.catalog.refreshTable(name)
+
+
 def switch_location(spark: SparkSession, name: str, path: str) -> None:
     """Point the table at a complete new version folder in one catalog update."""
     spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")

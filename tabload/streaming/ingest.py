@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabload.functions.fields import CELL_QUALIFIERS
 from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written, merge_family
 from tabload.operators.records import classified_lines
-from tabload.plans.catalog import write_version
+from tabload.plans.catalog import ensure_column, write_version
 from tabload.sources.files import file_lines
 
 # Write positions: records later in these columns win.
@@ -111,6 +111,7 @@ class KeyedTableSink:
             F.struct(*CELL_QUALIFIERS).alias(self.family),
             F.struct(*self.position).alias(POSITION_COLUMN),
         )
+        ensure_column(self.spark, self.table, POSITION_COLUMN, updates.schema[POSITION_COLUMN].dataType.simpleString())
         stored = self.spark.table(self.table)
         merged = merge_family(stored, updates, self.family, position=POSITION_COLUMN)
         write_version(self.spark, self.table, merged)
