@@ -83,6 +83,31 @@ def defect_reason(fields: Column | str) -> Column:
     )
 
 
+def line_field_count(line: Column | str) -> Column:
+    """Number of fields of a line, counted from its tabs without splitting it."""
+    line = _col(line)
+    trimmed = F.rtrim(line, F.lit(TAB))
+    tabs = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(TAB), F.lit("")))
+    only_tabs = (line != F.lit("")) & (trimmed == F.lit(""))
+    return F.when(only_tabs, F.lit(0)).otherwise(tabs + F.lit(1)).cast("int")
+
+
+def line_defect_reason(line: Column | str) -> Column:
+    """:func:`defect_reason` computed from the raw line with string functions only.
+
+    Filters cannot share a computed array with the projection above them
+    (Spark inlines it into the predicate), so predicates use this cheaper form
+    and the line is split once, in the projection.
+    """
+    line = _col(line)
+    key = F.substring_index(line, TAB, 1)
+    return (
+        F.when(line_field_count(line) < F.lit(len(RECORD_FIELDS)), F.lit(SHORT_LINE))
+        .when(key == F.lit(""), F.lit(EMPTY_KEY))
+        .when(F.octet_length(key) > F.lit(MAX_KEY_BYTES), F.lit(KEY_TOO_LONG))
+    )
+
+
 def record_columns(fields: Column | str) -> list[Column]:
     """Fields 0-6 named as a traffic record; later fields are ignored."""
     fields = _col(fields)

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabload.functions.fields import CELL_QUALIFIERS, RECORD_FIELDS, defect_reason, record_columns, tab_fields
+from tabload.functions.fields import (
+    CELL_QUALIFIERS,
+    RECORD_FIELDS,
+    line_defect_reason,
+    line_field_count,
+    record_columns,
+    tab_fields,
+)
 from tabload.operators.bounded import broadcast_if_small, collect_if_small
 from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written
 
@@ -25,7 +32,7 @@ WRITE_ORDER = ("load_no", "file_path", "line_no")
 
 def load_status(lines: DataFrame) -> DataFrame:
     """Per load: ``n_lines``, ``n_bad_lines`` and ``status`` (``'loaded'`` or ``'failed'``)."""
-    bad = F.when(defect_reason(tab_fields("line")).isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    bad = F.when(line_defect_reason("line").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     return (
         lines.select("load_no", bad.alias("bad"))
         .groupBy("load_no")
@@ -57,8 +64,8 @@ def good_load_lines(lines: DataFrame, status: DataFrame | None = None):
 
 def accepted_records(lines: DataFrame) -> DataFrame:
     """Records of lines that would load on their own: seven fields and a valid key."""
-    split = lines.select(*WRITE_ORDER, tab_fields("line").alias("fields"))
-    return split.where(defect_reason("fields").isNull()).select(*WRITE_ORDER, *record_columns("fields"))
+    kept = lines.where(line_defect_reason("line").isNull())
+    return kept.select(*WRITE_ORDER, *record_columns(tab_fields("line")))
 
 
 def latest_cells(records: DataFrame, key: str = "time", order=WRITE_ORDER,
@@ -96,10 +103,8 @@ def key_collisions(lines: DataFrame) -> DataFrame:
 
 def latest_per_user(lines: DataFrame) -> DataFrame:
     """The last record of each user id (field 1) over all loads, failing ones included."""
-    split = lines.select(*WRITE_ORDER, tab_fields("line").alias("fields"))
-    recs = split.where(F.size("fields") >= F.lit(len(RECORD_FIELDS))).select(
-        *WRITE_ORDER, *record_columns("fields")
-    )
+    kept = lines.where(line_field_count("line") >= F.lit(len(RECORD_FIELDS)))
+    recs = kept.select(*WRITE_ORDER, *record_columns(tab_fields("line")))
     rest = ["time", "serverIP", "hostName", "spName", "uploadTraffic", "downloadTraffic", "file_path", "line_no"]
     last = recs.groupBy("userID").agg(
         F.max(F.struct(*[F.col(c) for c in WRITE_ORDER], *[F.col(c).alias(f"v_{c}") for c in rest])).alias("_last")
@@ -127,9 +132,7 @@ def writes_per_load(lines: DataFrame) -> DataFrame:
     however many lines repeat it.
     """
     good, _ = good_load_lines(lines)
-    recs = good.select(*WRITE_ORDER, tab_fields("line").alias("fields")).select(
-        *WRITE_ORDER, *record_columns("fields")
-    )
+    recs = good.select(*WRITE_ORDER, *record_columns(tab_fields("line")))
     return last_written(recs, ["time", "load_no"], ["file_path", "line_no"], CELL_QUALIFIERS).select(
         F.col("time").alias(KEY), "load_no", F.struct(*CELL_QUALIFIERS).alias("cells")
     )

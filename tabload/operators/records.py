@@ -18,6 +18,8 @@ from tabload.functions.fields import (
     defect_reason,
     field_at,
     field_count,
+    line_defect_reason,
+    line_field_count,
     record_columns,
     tab_fields,
 )
@@ -61,18 +63,16 @@ def extract_field(
 
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than seven fields, with their field count."""
-    n = field_count(tab_fields("line"))
-    return lines.select("load_no", "file_path", "line_no", "line", n.alias("n_fields")).where(
-        F.col("n_fields") < F.lit(N_RECORD_FIELDS)
+    n = line_field_count("line")
+    return lines.where(n < F.lit(N_RECORD_FIELDS)).select(
+        "load_no", "file_path", "line_no", "line", n.alias("n_fields")
     )
 
 
 def traffic_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
     """Every line with at least seven fields as a named record (fields 0-6, verbatim)."""
-    split = lines.select(*keep, tab_fields("line").alias("fields"))
-    return split.where(F.size("fields") >= F.lit(N_RECORD_FIELDS)).select(
-        *keep, *record_columns("fields")
-    )
+    kept = lines.where(line_field_count("line") >= F.lit(N_RECORD_FIELDS))
+    return kept.select(*keep, *record_columns(tab_fields("line")))
 
 
 def classified_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
@@ -93,13 +93,13 @@ def classified_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file
 
 def loadable_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
     """Records that a load accepts: seven or more fields and a key of 1 to 32,767 bytes."""
-    split = lines.select(*keep, tab_fields("line").alias("fields"))
-    return split.where(defect_reason("fields").isNull()).select(*keep, *record_columns("fields"))
+    kept = lines.where(line_defect_reason("line").isNull())
+    return kept.select(*keep, *record_columns(tab_fields("line")))
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: line count, and counts of the defects that would fail its load."""
-    reason = defect_reason(tab_fields("line"))
+    reason = line_defect_reason("line")
 
     def flag(r: str):
         return F.when(reason == F.lit(r), F.lit(1)).otherwise(F.lit(0))

@@ -6,56 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabload.operators import contains, loads, records
 from tabload.sources.files import file_lines
-from tabload.sources.tables import read_input
+from tabload.sources.tables import read_input, read_log_files, read_log_lines
 
 
 def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw log files (one row per file, gzip or plain) to one row per text line."""
-    return file_lines(read_input(spark, root, "log_files"))
+    return file_lines(read_log_files(spark, root))
 
 
 def split_tab_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every log line as one row per tab-separated field, trailing empty fields dropped."""
-    return records.split_fields(read_input(spark, root, "log_lines"))
+    return records.split_fields(read_log_lines(spark, root))
 
 
 def extract_field_at(spark: SparkSession, root: str, index: int = 1) -> DataFrame:
     """The field at ``index`` of every log line; a line lacking it fails the query."""
-    return records.extract_field(read_input(spark, root, "log_lines"), index)
+    return records.extract_field(read_log_lines(spark, root), index)
 
 
 def report_short_lines(spark: SparkSession, root: str) -> DataFrame:
     """Log lines with fewer than seven fields: the lines that make a load fail."""
-    return records.short_lines(read_input(spark, root, "log_lines"))
+    return records.short_lines(read_log_lines(spark, root))
 
 
 def parse_traffic_records(spark: SparkSession, root: str) -> DataFrame:
     """Every line with seven or more fields as a named traffic record, overwritten ones included."""
-    return records.traffic_records(read_input(spark, root, "log_lines"))
+    return records.traffic_records(read_log_lines(spark, root))
 
 
 def validate_traffic_log(spark: SparkSession, root: str) -> DataFrame:
     """Per log file: line count and counts of the defects that would fail its load."""
-    return records.validate_files(read_input(spark, root, "log_lines"))
+    return records.validate_files(read_log_lines(spark, root))
 
 
 def key_collision_report(spark: SparkSession, root: str) -> DataFrame:
     """Row keys claimed by several records: how many compete and which one a load keeps."""
-    return loads.key_collisions(read_input(spark, root, "log_lines"))
+    return loads.key_collisions(read_log_lines(spark, root))
 
 
 def latest_record_per_user(spark: SparkSession, root: str) -> DataFrame:
     """The last written record of each subscriber, keyed by user id instead of time."""
-    return loads.latest_per_user(read_input(spark, root, "log_lines"))
+    return loads.latest_per_user(read_log_lines(spark, root))
 
 
 def approx_distinct_row_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per load: valid record count and estimated distinct row keys, for sizing regions."""
-    return loads.approx_keys_per_load(read_input(spark, root, "log_lines"))
+    return loads.approx_keys_per_load(read_log_lines(spark, root))
 
 
 def filter_records_contains(spark: SparkSession, root: str) -> DataFrame:
     """Records whose host name contains a watched substring, per watchlist entry."""
-    recs = records.traffic_records(read_input(spark, root, "log_lines"), keep=("file_path", "line_no"))
+    recs = records.traffic_records(read_log_lines(spark, root), keep=("file_path", "line_no"))
     rows = recs.select("file_path", "line_no", "hostName")
     return contains.contains_any(rows, read_input(spark, root, "host_watchlist"), "hostName")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tabload.operators import contains, keyed, loads
 from tabload.plans import ingest
 from tabload.queries.common import keyed_table
-from tabload.sources.tables import read_input
+from tabload.sources.tables import read_input, read_log_files, read_log_lines
 
 
 def _loaded_table(spark: SparkSession, root: str, purpose: str) -> tuple[str, str]:
     name, folder = keyed_table(spark, root, purpose)
-    ingest.ingest_log(spark, read_input(spark, root, "log_lines"), name)
+    ingest.ingest_log(spark, read_log_lines(spark, root), name)
     return name, folder
 
 
@@ -30,7 +30,7 @@ def ingest_traffic_log(spark: SparkSession, root: str) -> DataFrame:
 def ingest_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Load every well-formed line; return the malformed lines set aside with a reason."""
     name, _ = keyed_table(spark, root, "quarantine")
-    return ingest.ingest_with_quarantine(spark, read_input(spark, root, "log_lines"), name)
+    return ingest.ingest_with_quarantine(spark, read_log_lines(spark, root), name)
 
 
 def export_cells_for_bulk_load(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +48,9 @@ def filter_table_contains(spark: SparkSession, root: str) -> DataFrame:
 
 def load_change_report(spark: SparkSession, root: str) -> DataFrame:
     """Per load in order: failed or loaded, and keys added, changed or rewritten unchanged."""
-    return loads.load_changes(read_input(spark, root, "log_lines"), read_input(spark, root, "keyed_rows"))
+    return loads.load_changes(read_log_lines(spark, root), read_input(spark, root, "keyed_rows"))
 
 
 def cell_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Older values of each cell that later loads replaced, newest first per cell."""
-    return loads.cell_versions(read_input(spark, root, "log_lines"), read_input(spark, root, "keyed_rows"))
+    return loads.cell_versions(read_log_lines(spark, root), read_input(spark, root, "keyed_rows"))

@@ -99,3 +99,29 @@ def test_key_order_is_unsigned_bytes(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     assert [r["k"] for r in df.orderBy("k").collect()] == ["10", "9", "Z", "a", "é", "～", "😀"]
     assert [r["k"] for r in df.orderBy(F.col("k").cast("binary")).collect()] == ["10", "9", "Z", "a", "é", "～", "😀"]
+
+
+def test_string_checks_agree_with_split(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tabload.functions.fields import field_count, line_defect_reason, line_field_count
+
+    alphabet = st.sampled_from(["\t", "a", " ", "é", "界", '"', "\r", "0"])
+    collected = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(alphabet, max_size=20).map("".join))
+    def gather(line):
+        collected.append(line)
+
+    gather()
+    collected += ["", "\t", "\t" * 6, "a\t" * 6 + "b", "\t" + "a\t" * 6, "界" * 11000 + "\t" * 6 + "x"]
+    df = spark.createDataFrame([(s,) for s in collected], "line string")
+    rows = df.select(
+        field_count(tab_fields("line")).alias("a"),
+        line_field_count("line").alias("b"),
+        defect_reason(tab_fields("line")).alias("c"),
+        line_defect_reason("line").alias("d"),
+    ).collect()
+    assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in rows)
