@@ -63,7 +63,7 @@ def field_at(fields: Column | str, index: int, error: str | None = None) -> Colu
     """
     fields = _col(fields)
     message = error or f"a line has no field at index {index}"
-    return F.when(F.size(fields) > F.lit(index), fields.getItem(index)).otherwise(
+    return F.when(F.size(fields) > F.lit(index), F.get(fields, index)).otherwise(
         F.raise_error(F.lit(message))
     )
 
@@ -75,7 +75,7 @@ def defect_reason(fields: Column | str) -> Column:
     field 0, else ``key_too_long`` for a field 0 over 32,767 UTF-8 bytes.
     """
     fields = _col(fields)
-    key = fields.getItem(0)
+    key = F.get(fields, 0)
     return (
         F.when(F.size(fields) < F.lit(len(RECORD_FIELDS)), F.lit(SHORT_LINE))
         .when(key == F.lit(""), F.lit(EMPTY_KEY))
@@ -83,13 +83,17 @@ def defect_reason(fields: Column | str) -> Column:
     )
 
 
-def line_field_count(line: Column | str) -> Column:
-    """Number of fields of a line, counted from its tabs without splitting it."""
-    line = _col(line)
-    trimmed = F.rtrim(line, F.lit(TAB))
-    tabs = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(TAB), F.lit("")))
-    only_tabs = (line != F.lit("")) & (trimmed == F.lit(""))
-    return F.when(only_tabs, F.lit(0)).otherwise(tabs + F.lit(1)).cast("int")
+def has_record_fields(line: Column | str) -> Column:
+    """Whether a line has at least seven fields, tested without splitting it.
+
+    Seven fields after trailing empty ones are dropped means the line,
+    right-trimmed of tabs, holds a sixth tab.  ``substring_index`` stops at
+    that tab and byte lengths are constant-time, so this reads the line once,
+    up to its sixth tab.
+    """
+    trimmed = F.rtrim(_col(line), F.lit(TAB))
+    before_sixth = F.substring_index(trimmed, TAB, len(RECORD_FIELDS) - 1)
+    return F.octet_length(before_sixth) < F.octet_length(trimmed)
 
 
 def line_defect_reason(line: Column | str) -> Column:
@@ -100,15 +104,14 @@ def line_defect_reason(line: Column | str) -> Column:
     and the line is split once, in the projection.
     """
     line = _col(line)
-    key = F.substring_index(line, TAB, 1)
     return (
-        F.when(line_field_count(line) < F.lit(len(RECORD_FIELDS)), F.lit(SHORT_LINE))
-        .when(key == F.lit(""), F.lit(EMPTY_KEY))
-        .when(F.octet_length(key) > F.lit(MAX_KEY_BYTES), F.lit(KEY_TOO_LONG))
+        F.when(~has_record_fields(line), F.lit(SHORT_LINE))
+        .when(line.startswith(TAB), F.lit(EMPTY_KEY))
+        .when(F.octet_length(F.substring_index(line, TAB, 1)) > F.lit(MAX_KEY_BYTES), F.lit(KEY_TOO_LONG))
     )
 
 
 def record_columns(fields: Column | str) -> list[Column]:
     """Fields 0-6 named as a traffic record; later fields are ignored."""
     fields = _col(fields)
-    return [fields.getItem(i).alias(name) for i, name in enumerate(RECORD_FIELDS)]
+    return [F.get(fields, i).alias(name) for i, name in enumerate(RECORD_FIELDS)]

@@ -18,9 +18,8 @@ from pyspark.sql.window import Window
 
 from tabload.functions.fields import (
     CELL_QUALIFIERS,
-    RECORD_FIELDS,
     line_defect_reason,
-    line_field_count,
+    has_record_fields,
     record_columns,
     tab_fields,
 )
@@ -103,7 +102,7 @@ def key_collisions(lines: DataFrame) -> DataFrame:
 
 def latest_per_user(lines: DataFrame) -> DataFrame:
     """The last record of each user id (field 1) over all loads, failing ones included."""
-    kept = lines.where(line_field_count("line") >= F.lit(len(RECORD_FIELDS)))
+    kept = lines.where(has_record_fields("line"))
     recs = kept.select(*WRITE_ORDER, *record_columns(tab_fields("line")))
     rest = ["time", "serverIP", "hostName", "spName", "uploadTraffic", "downloadTraffic", "file_path", "line_no"]
     last = recs.groupBy("userID").agg(

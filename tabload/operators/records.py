@@ -19,7 +19,7 @@ from tabload.functions.fields import (
     field_at,
     field_count,
     line_defect_reason,
-    line_field_count,
+    has_record_fields,
     record_columns,
     tab_fields,
 )
@@ -63,15 +63,14 @@ def extract_field(
 
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than seven fields, with their field count."""
-    n = line_field_count("line")
-    return lines.where(n < F.lit(N_RECORD_FIELDS)).select(
-        "load_no", "file_path", "line_no", "line", n.alias("n_fields")
+    return lines.where(~has_record_fields("line")).select(
+        "load_no", "file_path", "line_no", "line", field_count(tab_fields("line")).alias("n_fields")
     )
 
 
 def traffic_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
     """Every line with at least seven fields as a named record (fields 0-6, verbatim)."""
-    kept = lines.where(line_field_count("line") >= F.lit(N_RECORD_FIELDS))
+    kept = lines.where(has_record_fields("line"))
     return kept.select(*keep, *record_columns(tab_fields("line")))
 
 

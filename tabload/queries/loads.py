@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabload.operators import contains, keyed, loads
 from tabload.plans import ingest
 from tabload.queries.common import keyed_table
-from tabload.sources.tables import read_input, read_log_files, read_log_lines
+from tabload.sources.tables import read_input, read_log_lines
 
 
 def _loaded_table(spark: SparkSession, root: str, purpose: str) -> tuple[str, str]:

@@ -105,7 +105,7 @@ def test_string_checks_agree_with_split(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
-    from tabload.functions.fields import field_count, line_defect_reason, line_field_count
+    from tabload.functions.fields import field_count, has_record_fields, line_defect_reason
 
     alphabet = st.sampled_from(["\t", "a", " ", "é", "界", '"', "\r", "0"])
     collected = []
@@ -120,8 +120,8 @@ def test_string_checks_agree_with_split(spark):
     df = spark.createDataFrame([(s,) for s in collected], "line string")
     rows = df.select(
         field_count(tab_fields("line")).alias("a"),
-        line_field_count("line").alias("b"),
+        has_record_fields("line").alias("b"),
         defect_reason(tab_fields("line")).alias("c"),
         line_defect_reason("line").alias("d"),
     ).collect()
-    assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in rows)
+    assert all((r["a"] >= 7) == r["b"] and r["c"] == r["d"] for r in rows)
