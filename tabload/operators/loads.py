@@ -111,16 +111,18 @@ def latest_per_user(lines: DataFrame) -> DataFrame:
     return last.select("userID", *[F.col(f"_last.v_{c}").alias(c) for c in rest])
 
 
-def approx_keys_per_load(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per load: exact count of valid records and a HyperLogLog++ estimate of distinct keys.
+def approx_keys_per_load(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per load: exact count of valid records and an HLL sketch estimate of distinct keys.
 
-    The sketch has a relative standard deviation of 1% and merges on the map
-    side, so its cost does not depend on how keys are distributed.
+    ``lg_config_k = 14`` gives a relative standard error of about 0.8%.  The
+    sketches merge on the map side and hold exact sets while small, so the
+    cost does not depend on how keys are distributed, and per-load sketches
+    could be unioned to size the whole table.
     """
     recs = accepted_records(lines)
     return recs.groupBy("load_no").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("time", relative_sd).cast("double").alias("est_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("time", lg_config_k)).cast("double").alias("est_keys"),
     )
 
 
