@@ -25,6 +25,7 @@ from tabload.functions.fields import (
 )
 from tabload.operators.bounded import broadcast_if_small, collect_if_small
 from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written
+from tabload.operators.records import loadable_records
 
 WRITE_ORDER = ("load_no", "file_path", "line_no")
 
@@ -63,8 +64,7 @@ def good_load_lines(lines: DataFrame, status: DataFrame | None = None):
 
 def accepted_records(lines: DataFrame) -> DataFrame:
     """Records of lines that would load on their own: seven fields and a valid key."""
-    kept = lines.where(line_defect_reason("line").isNull())
-    return kept.select(*WRITE_ORDER, *record_columns(tab_fields("line")))
+    return loadable_records(lines, WRITE_ORDER)
 
 
 def latest_cells(records: DataFrame, key: str = "time", order=WRITE_ORDER,

@@ -90,6 +90,17 @@ def classified_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file
     )
 
 
+def quarantined_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
+    """Lines a load rejects, verbatim, with ``n_fields`` and ``reason``.
+
+    The cheap string test selects them; only the rejected lines are split.
+    """
+    reason = line_defect_reason("line")
+    return lines.where(reason.isNotNull()).select(
+        *keep, "line", field_count(tab_fields("line")).alias("n_fields"), reason.alias("reason")
+    )
+
+
 def loadable_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
     """Records that a load accepts: seven or more fields and a key of 1 to 32,767 bytes."""
     kept = lines.where(line_defect_reason("line").isNull())

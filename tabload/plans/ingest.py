@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabload.functions.fields import CELL_QUALIFIERS
 from tabload.operators.keyed import (
     DEFAULT_FAMILIES,
     KEY,
@@ -29,7 +28,7 @@ from tabload.operators.keyed import (
     table_cells,
 )
 from tabload.operators.loads import WRITE_ORDER, accepted_records, good_load_lines, latest_cells
-from tabload.operators.records import classified_lines
+from tabload.operators.records import loadable_records, quarantined_lines
 from tabload.plans.catalog import create_table_if_absent, new_version_path, table_home, write_version
 
 
@@ -77,14 +76,8 @@ def ingest_with_quarantine(spark: SparkSession, lines: DataFrame, table: str, ho
     if home is not None:
         create_table_if_absent(spark, table, home, families)
     side_path = new_version_path(f"{table_home(spark, table)}/_quarantine")
-    classified = classified_lines(lines)
-    (
-        classified.where(F.col("reason").isNotNull())
-        .select("load_no", "file_path", "line_no", "line", "n_fields", "reason")
-        .write.parquet(side_path)
-    )
-    recs = classified.where(F.col("reason").isNull()).select(*WRITE_ORDER, "time", *CELL_QUALIFIERS)
-    latest = latest_cells(recs, family=family)
+    quarantined_lines(lines).write.parquet(side_path)
+    latest = latest_cells(loadable_records(lines, WRITE_ORDER), family=family)
     write_version(spark, table, merge_family(spark.table(table), latest, family))
     return spark.read.parquet(side_path)
 

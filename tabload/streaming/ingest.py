@@ -30,9 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabload.functions.fields import CELL_QUALIFIERS
 from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written, merge_family
-from tabload.operators.records import classified_lines
+from tabload.operators.records import loadable_records, quarantined_lines
 from tabload.plans.catalog import ensure_column, write_version
 from tabload.sources.files import file_lines
+from tabload.sources.tables import spread
 
 # Write positions: records later in these columns win.
 LINE_POSITION = ("load_no", "file_path", "line_no")
@@ -87,24 +88,24 @@ class KeyedTableSink:
     """
 
     def __init__(self, spark: SparkSession, table: str, quarantine_path: str,
-                 position: Sequence[str], lines_of=None, family: str = WRITE_FAMILY):
+                 position: Sequence[str], lines_of=None, family: str = WRITE_FAMILY,
+                 source_key: Sequence[str] = ("file_path", "line_no")):
         self.spark = spark
         self.table = table
         self.quarantine_path = quarantine_path.rstrip("/")
         self.position = tuple(position)
         self.lines_of = lines_of or (lambda df: df)
         self.family = family
+        self.source_key = tuple(source_key)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.lines_of(batch)
-        classified = classified_lines(lines, keep=self.position)
+        lines = spread(self.lines_of(spread(batch, by=self.source_key)), by=self.position[1:])
         (
-            classified.where(F.col("reason").isNotNull())
-            .drop(*[c for c in CELL_QUALIFIERS + ("time",)])
+            quarantined_lines(lines, keep=self.position)
             .write.mode("overwrite")
             .parquet(f"{self.quarantine_path}/batch={batch_id}")
         )
-        recs = classified.where(F.col("reason").isNull())
+        recs = loadable_records(lines, keep=self.position)
         last = last_written(recs, "time", self.position, CELL_QUALIFIERS + self.position)
         updates = last.select(
             F.col("time").alias(KEY),
@@ -152,6 +153,7 @@ def start_file_ingest(spark: SparkSession, stream: DataFrame, table: str, checkp
     sink = KeyedTableSink(
         spark, table, quarantine_path, FILE_POSITION,
         lines_of=lambda files: file_lines(files, keep=("arrived_at",)),
+        source_key=("file_path",),
     )
     return _start(stream, sink, checkpoint, available_now, processing_time)
 
