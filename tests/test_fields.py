@@ -125,3 +125,32 @@ def test_string_checks_agree_with_split(spark):
         line_defect_reason("line").alias("d"),
     ).collect()
     assert all((r["a"] >= 7) == r["b"] and r["c"] == r["d"] for r in rows)
+
+
+def test_gram_matching_equals_broadcast_matching(spark):
+    from tabload.operators.contains import contains_any
+
+    hosts = ["www.qq.com", "qq.com123", "WWW.QQ.COM", "qqxcom.example", "müsik.example", "müsik.test",
+             "cdn1 .x", "cdn1.x", "a", "", None, "视频.example", "api_v2.test", "x.test.example"]
+    # needles are made up for the test; they cover short, empty and non-Latin cases
+    needles = ["qq.com", "QQ", "q", "", "müsik", "müsik", "cdn1 ", "视频", "api_", ".test", "a", "zz", "m"]
+    rows = spark.createDataFrame([(i, h) for i, h in enumerate(hosts)], "rid int, host string")
+    nd = spark.createDataFrame([(100 + i, n) for i, n in enumerate(needles)], "watch_id long, needle string")
+    small = sorted(tuple(r) for r in contains_any(rows, nd, "host").collect())
+    grams = sorted(tuple(r) for r in contains_any(rows, nd, "host", max_broadcast=2).collect())
+    brute = sorted((100 + j, i, h) for i, h in enumerate(hosts) for j, n in enumerate(needles) if h is not None and n in h)
+    assert small == brute
+    assert grams == brute
+
+
+def test_gram_matching_on_log_records(spark, data_dir):
+    from tabload.operators.contains import contains_any
+    from tabload.operators.records import traffic_records
+
+    root = f"{data_dir}/sf0.001"
+    recs = traffic_records(spark.read.parquet(f"{root}/log_lines.parquet"), keep=("file_path", "line_no"))
+    rows = recs.select("file_path", "line_no", "hostName")
+    needles = spark.read.parquet(f"{root}/host_watchlist.parquet")
+    a = sorted(tuple(r) for r in contains_any(rows, needles, "hostName").collect())
+    b = sorted(tuple(r) for r in contains_any(rows, needles, "hostName", max_broadcast=0).collect())
+    assert a == b and len(a) > 0
