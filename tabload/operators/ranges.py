@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 
 from tabload.operators.bounded import MAX_BROADCAST_ROWS, collect_if_small
 from tabload.operators.keyed import KEY
+from tabload.operators.materialize import materialize
 
 # Up to this many ranges are applied as literal predicates, which reach the
 # Parquet reader and skip row groups of a key-ordered table.
 MAX_LITERAL_RANGES = 64
 
+# Up to this many ranges are broadcast and tested against every row; beyond
+# it rows and ranges meet in an equi-join on key buckets.
+MAX_BROADCAST_RANGES = 100_000
+
+# Buckets of the table's key space used by that join.
+KEY_BUCKETS = 1024
+
 
 def _range_condition(key: Column, start: Column, stop: Column) -> Column:
     """``start <= key < stop``; equal bounds select that single key; null bounds are open."""
@@ -41,16 +49,17 @@ def _literal_condition(key: Column, start, stop) -> Column | None:
     return cond
 
 
-def scan_key_ranges(table: DataFrame, ranges: DataFrame) -> DataFrame:
+def scan_key_ranges(table: DataFrame, ranges: DataFrame, max_literal: int = MAX_LITERAL_RANGES,
+                    max_broadcast: int = MAX_BROADCAST_RANGES) -> DataFrame:
     """Rows of ``table`` in each range of ``ranges`` (range_id, start_key, stop_key).
 
     Output: ``range_id`` then the table's columns, one row per (range, row),
     sorted by range and row key.  Few ranges become literal predicates that
-    Spark pushes into the scan; more ranges are joined, broadcasting the
-    ranges when their count allows it.
+    Spark pushes into the scan; up to ``max_broadcast`` ranges are broadcast;
+    more are matched by :func:`_bucketed_range_join`.
     """
     key = F.col(KEY)
-    rows = collect_if_small(ranges.select("range_id", "start_key", "stop_key"), MAX_LITERAL_RANGES)
+    rows = collect_if_small(ranges.select("range_id", "start_key", "stop_key"), max_literal)
     if rows is not None:
         conds = [(r["range_id"], _literal_condition(key, r["start_key"], r["stop_key"])) for r in rows]
         conds = [(rid, c) for rid, c in conds if c is not None]
@@ -64,8 +73,10 @@ def scan_key_ranges(table: DataFrame, ranges: DataFrame) -> DataFrame:
             F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("range_id"), *table.columns
         )
         return tagged.orderBy("range_id", KEY)
-    n = ranges.limit(MAX_BROADCAST_ROWS + 1).count()
-    rng = F.broadcast(ranges) if n <= MAX_BROADCAST_ROWS else ranges
+    n = ranges.limit(max_broadcast + 1).count()
+    if n > max_broadcast:
+        return _bucketed_range_join(table, ranges).orderBy("range_id", KEY)
+    rng = F.broadcast(ranges)
     cond = _range_condition(table[KEY], rng["start_key"], rng["stop_key"])
     joined = table.join(rng, cond, "inner")
     return joined.select(rng["range_id"].cast("bigint").alias("range_id"), *[table[c] for c in table.columns]).orderBy(
@@ -73,6 +84,50 @@ def scan_key_ranges(table: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def bucket_of(key: Column, bounds: list[str]) -> Column:
+    """The number of ``bounds`` (sorted, distinct) that are <= ``key``.
+
+    Built as a balanced tree of comparisons, so a row needs about
+    log2(len(bounds)) comparisons.
+    """
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+
+    return build(0, len(bounds))
+
+
+def _bucketed_range_join(table: DataFrame, ranges: DataFrame, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Range membership as an equi-join on key buckets.
+
+    The table's keys are cut into ``buckets`` parts of equal size by exact
+    split points; each row is tagged with its bucket, each range is expanded
+    to the buckets it overlaps, and the exact condition is checked after the
+    equi-join.  Work grows with rows plus range-bucket pairs, never with rows
+    times ranges.
+    """
+    bounds = [r["split_key"] for r in split_points(table.select(KEY), buckets).collect()]
+    last = len(bounds)
+    start, stop = F.col("start_key"), F.col("stop_key")
+    lo = F.when(start.isNull(), F.lit(0)).otherwise(bucket_of(start, bounds))
+    hi = F.when(stop.isNull(), F.lit(last)).otherwise(bucket_of(stop, bounds))
+    single = start.isNotNull() & stop.isNotNull() & (start == stop)
+    hi = F.when(single, lo).otherwise(hi)
+    usable = ranges.where(~(start.isNotNull() & stop.isNotNull() & (stop < start)))
+    spans = usable.select(
+        F.col("range_id").cast("bigint").alias("range_id"),
+        F.col("start_key").alias("_start"),
+        F.col("stop_key").alias("_stop"),
+        F.explode(F.sequence(lo, hi)).alias("_bucket"),
+    )
+    rows = table.withColumn("_bucket", bucket_of(F.col(KEY), bounds))
+    joined = rows.join(spans, "_bucket").where(_range_condition(F.col(KEY), F.col("_start"), F.col("_stop")))
+    return joined.select("range_id", *table.columns)
+
+
 def ranked_keys(keys: DataFrame) -> tuple[DataFrame, int]:
     """Keys with ``rank``, their 0-based position in byte order, and the key count.
 
@@ -81,7 +136,7 @@ def ranked_keys(keys: DataFrame) -> tuple[DataFrame, int]:
     A distributed index: keys are range partitioned and sorted, each row gets
     its position inside its partition from ``monotonically_increasing_id``,
     and a per-partition count (one row per partition) gives the offsets.  The
-    sorted keys are checkpointed first so both passes see identical
+    sorted keys are materialized first so both passes see identical
     partitions even if tasks are retried.
     """
     spark = keys.sparkSession
@@ -91,9 +146,7 @@ def ranked_keys(keys: DataFrame) -> tuple[DataFrame, int]:
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sorted_keys = sorted_keys.checkpoint(eager=True)
+    sorted_keys = materialize(sorted_keys)
     first = sorted_keys.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     rows = collect_if_small(first)
     if rows is None:

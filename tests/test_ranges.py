@@ -56,6 +56,17 @@ def test_scan_ranges_join_path(spark):
     assert got == brute_scan(keys, ranges)
 
 
+def test_scan_ranges_bucket_path(spark):
+    rng = random.Random(11)
+    keys = sorted({"".join(rng.choice("0123456789:- Tabzé") for _ in range(rng.randint(1, 6))) for _ in range(600)})
+    ranges = [(rid, rng.choice(keys + [None, "0", "zz"]), rng.choice(keys + [None, "5", "é"])) for rid in range(40)]
+    ranges += [(900, keys[5], keys[5]), (901, "zzz", "zzz"), (902, None, None), (903, keys[9], keys[2])]
+    table = spark.createDataFrame([(k, len(k)) for k in keys], "row_key string, n int")
+    rdf = spark.createDataFrame(ranges, "range_id long, start_key string, stop_key string")
+    got = [(r["range_id"], r["row_key"]) for r in scan_key_ranges(table, rdf, max_literal=0, max_broadcast=0).collect()]
+    assert got == brute_scan(keys, ranges)
+
+
 def test_split_points_exact_ranks(spark):
     rng = random.Random(3)
     keys = list({"".join(rng.choice("019aZé😀") for _ in range(rng.randint(1, 5))) for _ in range(3000)})
