@@ -50,6 +50,15 @@ def families_of(table: DataFrame) -> dict[str, tuple[str, ...]]:
     return out
 
 
+def assign_row_key(records: DataFrame, key: str = "time", max_bytes: int = 32767) -> DataFrame:
+    """Rename ``key`` to ``row_key``, failing on an empty key or one over ``max_bytes`` UTF-8 bytes."""
+    k = F.col(key)
+    ok = (k != F.lit("")) & (F.octet_length(k) <= F.lit(max_bytes))
+    message = F.lit(f"a row key is empty or longer than {max_bytes} bytes")
+    checked = records.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
+    return checked.withColumnRenamed(key, KEY)
+
+
 def pack_family(records: DataFrame, family: str = WRITE_FAMILY,
                 qualifiers: Sequence[str] = CELL_QUALIFIERS,
                 key: str = "time", keep: Sequence[str] = ()) -> DataFrame:

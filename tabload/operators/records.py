@@ -61,6 +61,18 @@ def extract_field(
     return checked.select(*ids, field_at(fields, index, message).alias("field"))
 
 
+def check_record_arity(lines: DataFrame, n: int = N_RECORD_FIELDS) -> DataFrame:
+    """``lines`` unchanged, but evaluating it fails if any line has fewer than ``n`` fields.
+
+    The check sits in a filter, so it runs whatever columns are read later.
+    """
+    count = field_count(tab_fields("line"))
+    message = F.concat(
+        F.lit(f"a log line has fewer than {n} fields: "), F.col("file_path"), F.lit(":"), F.col("line_no").cast("string")
+    )
+    return lines.where(F.when(count >= F.lit(n), F.lit(True)).otherwise(F.raise_error(message)))
+
+
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than seven fields, with their field count."""
     return lines.where(~has_record_fields("line")).select(

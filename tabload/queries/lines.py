@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabload.operators import contains, loads, records
+from tabload.functions.fields import CELL_QUALIFIERS
+from tabload.operators import contains, keyed, loads, records
 from tabload.sources.files import file_lines
 from tabload.sources.tables import read_input, read_log_files, read_log_lines
 
@@ -59,3 +61,16 @@ def filter_records_contains(spark: SparkSession, root: str) -> DataFrame:
     recs = records.traffic_records(read_log_lines(spark, root), keep=("file_path", "line_no"))
     rows = recs.select("file_path", "line_no", "hostName")
     return contains.contains_any(rows, read_input(spark, root, "host_watchlist"), "hostName")
+
+
+def assign_row_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every loadable record with its row key (field 0, unchanged)."""
+    recs = records.loadable_records(read_log_lines(spark, root))
+    return keyed.assign_row_key(recs).select("load_no", "file_path", "line_no", keyed.KEY)
+
+
+def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """Per row key, the six cells of the last loadable record over all loads."""
+    recs = records.loadable_records(read_log_lines(spark, root))
+    last = keyed.last_written(recs, "time", loads.WRITE_ORDER, CELL_QUALIFIERS)
+    return last.select(F.col("time").alias(keyed.KEY), *CELL_QUALIFIERS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabload.operators import contains, keyed, loads
 from tabload.plans import ingest
@@ -27,6 +28,22 @@ def ingest_traffic_log(spark: SparkSession, root: str) -> DataFrame:
     return _flat(spark, name)
 
 
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the loads in two successive upserts (first half, then the rest).
+
+    Upserts compose: the table equals the one a single load of all batches
+    gives.
+    """
+    name, _ = keyed_table(spark, root, "upsert")
+    lines = read_log_lines(spark, root)
+    bounds = lines.agg(F.min("load_no").alias("lo"), F.max("load_no").alias("hi")).first()
+    if bounds["lo"] is not None:
+        middle = (bounds["lo"] + bounds["hi"]) // 2
+        ingest.ingest_log(spark, lines.where(F.col("load_no") <= F.lit(middle)), name)
+        ingest.ingest_log(spark, lines.where(F.col("load_no") > F.lit(middle)), name)
+    return _flat(spark, name)
+
+
 def ingest_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Load every well-formed line; return the malformed lines set aside with a reason."""
     name, _ = keyed_table(spark, root, "quarantine")

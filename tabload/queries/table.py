@@ -66,3 +66,9 @@ def create_table_if_absent(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(results, schema).select(
         "table_name", "created", F.col("n_rows").cast("bigint")
     )
+
+
+def order_by_row_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row key with its 0-based position in unsigned byte order."""
+    ranked, _ = ranges.ranked_keys(read_input(spark, root, "keyed_rows").select(keyed.KEY))
+    return ranked.select(keyed.KEY, F.col("rank").alias("key_rank"))

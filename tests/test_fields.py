@@ -154,3 +154,21 @@ def test_gram_matching_on_log_records(spark, data_dir):
     a = sorted(tuple(r) for r in contains_any(rows, needles, "hostName").collect())
     b = sorted(tuple(r) for r in contains_any(rows, needles, "hostName", max_broadcast=0).collect())
     assert a == b and len(a) > 0
+
+
+def test_strict_arity_and_key_checks(spark):
+    from tabload.operators.keyed import assign_row_key
+    from tabload.operators.records import check_record_arity
+
+    schema = "file_path string, line_no long, line string"
+    good = spark.createDataFrame([("f", 1, "t\tu\ti\th\ts\t1\t2"), ("f", 2, "t\tu\ti\th\ts\t1\t2\tx")], schema)
+    assert check_record_arity(good).count() == 2
+    bad = spark.createDataFrame([("f", 1, "t\tu\ti\th\ts\t1\t2"), ("f", 9, "t\tu\ti\th\ts\t1\t")], schema)
+    with pytest.raises(Exception, match="fewer than 7 fields: f:9"):
+        check_record_arity(bad).select("file_path").collect()
+
+    keys = spark.createDataFrame([("k" * 32767,)], "time string")
+    assert assign_row_key(keys).columns == ["row_key"] and assign_row_key(keys).count() == 1
+    for key in ("", "k" * 32768):
+        with pytest.raises(Exception, match="row key is empty or longer"):
+            assign_row_key(spark.createDataFrame([(key,)], "time string")).count()
