@@ -54,7 +54,7 @@ def good_load_lines(lines: DataFrame, status: DataFrame | None = None):
     rows are returned as ``None``.
     """
     status = status if status is not None else load_status(lines)
-    rows = collect_if_small(status.select("load_no", "status"))
+    rows = collect_if_small(status)
     if rows is not None:
         failed = [r["load_no"] for r in rows if r["status"] == "failed"]
         return (lines.where(~F.col("load_no").isin(failed)) if failed else lines), rows
@@ -126,13 +126,15 @@ def approx_keys_per_load(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
-def writes_per_load(lines: DataFrame) -> DataFrame:
+def writes_per_load(lines: DataFrame, good: DataFrame | None = None) -> DataFrame:
     """For the good loads, the last record of each key within each load.
 
     One row per (row_key, load_no), so a key appears at most once per load
-    however many lines repeat it.
+    however many lines repeat it.  ``good`` may pass the good loads' lines
+    when the caller has already selected them.
     """
-    good, _ = good_load_lines(lines)
+    if good is None:
+        good, _ = good_load_lines(lines)
     recs = good.select(*WRITE_ORDER, *record_columns(tab_fields("line")))
     return last_written(recs, ["time", "load_no"], ["file_path", "line_no"], CELL_QUALIFIERS).select(
         F.col("time").alias(KEY), "load_no", F.struct(*CELL_QUALIFIERS).alias("cells")
@@ -148,7 +150,15 @@ def load_changes(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY)
     loads, whatever the skew of the log.
     """
     status = load_status(lines)
-    writes = writes_per_load(lines)
+    good, rows = good_load_lines(lines, status)
+    if rows is not None:
+        # The per-load status was already computed and collected; reuse it
+        # instead of scanning the log again.
+        status = lines.sparkSession.createDataFrame(
+            [(r["load_no"], r["n_lines"], r["n_bad_lines"], r["status"]) for r in rows],
+            "load_no int, n_lines long, n_bad_lines long, status string",
+        )
+    writes = writes_per_load(lines, good)
     before = Window.partitionBy(KEY).orderBy("load_no")
     stored = table.select(KEY, F.col(family).alias("stored"), F.lit(True).alias("had_row"))
     w = (

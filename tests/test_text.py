@@ -50,3 +50,24 @@ def test_scan_text_lines_on_table(spark, data_dir):
     want = sorted(x for p, z, c in rows for x in expected_lines(p, z, bytes(c)))
     got = sorted(tuple(r) for r in scan_text_lines(spark, root).collect())
     assert got == want
+
+
+def test_landing_folder_reader(spark, folder):
+    import os
+
+    from tabload.sources.files import landing_files
+
+    landing = f"{folder}/landing"
+    os.makedirs(f"{landing}/probe-1")
+    contents = {
+        "probe-1/a.log": b"x\ty\r\nz\n",
+        "probe-1/b.log.gz": gzip.compress(b"g1\ng2"),
+        "probe-1/empty.log": b"",
+        "probe-1/_SUCCESS": b"",
+        "probe-1/.a.log.crc": b"\x00junk\n",
+    }
+    for name, data in contents.items():
+        with open(f"{landing}/{name}", "wb") as fh:
+            fh.write(data)
+    got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in file_lines(landing_files(spark, landing)).collect())
+    assert got == [("a.log", 1, "x\ty"), ("a.log", 2, "z"), ("b.log.gz", 1, "g1"), ("b.log.gz", 2, "g2")]
