@@ -100,3 +100,42 @@ def test_file_stream_matches_python(spark, folder):
     got = {r[0]: r[1] for r in flat(spark, name)}
     assert got == {"k": "late-a", "j": "b1", "�m": "d�"}
     assert spark.read.parquet(f"{folder}/q").select("reason").collect()[0]["reason"] == "short_line"
+
+
+def test_file_stream_job_matches_python_replay(spark, data_dir):
+    import re
+
+    import duckdb
+
+    from tabload.queries.streams import stream_ingest_traffic_files
+
+    root = f"{data_dir}/sf0.01"
+    files = duckdb.sql(
+        f"SELECT file_path, arrived_at, compression, content FROM '{root}/log_files.parquet'"
+    ).fetchall()
+    stored = duckdb.sql(
+        f"SELECT row_key, colfamily, tags FROM '{root}/keyed_rows.parquet'"
+    ).fetchall()
+    table = {}
+    for key, fam, tags in stored:
+        cells = [None] * 6 if fam is None else [fam[q] for q in ("userID", "serverIP", "hostName", "spName", "uploadTraffic", "downloadTraffic")]
+        label, source = (None, None) if tags is None else (tags["label"], tags["source"])
+        table[key] = cells + [label, source]
+    for path, arrived, compression, content in sorted(files, key=lambda f: (f[1], f[0].encode())):
+        name = path.rsplit("/", 1)[-1]
+        if name.startswith("_") or name.startswith("."):
+            continue
+        data = gzip.decompress(bytes(content)) if compression == "gzip" else bytes(content)
+        parts = re.split("\r\n|\r|\n", data.decode("utf-8", errors="replace"))
+        if parts and parts[-1] == "":
+            parts = parts[:-1]
+        for line in parts:
+            trimmed = line.rstrip("\t")
+            fields = [] if (line and not trimmed) else trimmed.split("\t")
+            if len(fields) < 7 or fields[0] == "" or len(fields[0].encode()) > 32767:
+                continue
+            old = table.get(fields[0], [None] * 8)
+            table[fields[0]] = fields[1:7] + old[6:]
+    want = sorted((k, *v) for k, v in table.items())
+    got = sorted(tuple(r) for r in stream_ingest_traffic_files(spark, root).collect())
+    assert got == want
