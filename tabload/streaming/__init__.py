@@ -5,6 +5,7 @@ from tabload.streaming.ingest import (
     LINE_POSITION,
     KeyedTableSink,
     file_row_stream,
+    landing_file_stream,
     line_stream,
     start_file_ingest,
     start_line_ingest,
@@ -15,6 +16,7 @@ __all__ = [
     "LINE_POSITION",
     "KeyedTableSink",
     "file_row_stream",
+    "landing_file_stream",
     "line_stream",
     "start_file_ingest",
     "start_line_ingest",

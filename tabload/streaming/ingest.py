@@ -60,6 +60,17 @@ LOG_FILES_SCHEMA = T.StructType(
 )
 
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
 def _parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str,
                     max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
@@ -80,6 +91,31 @@ def file_row_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return _parquet_stream(spark, folder, LOG_FILES_SCHEMA, glob, max_files_per_trigger)
 
 
+def landing_file_stream(spark: SparkSession, folder: str, glob: str = "*",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw files landing in a folder, as file rows, read with Spark's binary file source.
+
+    ``arrived_at`` is the file's modification time and ``compression`` follows
+    the ``.gz`` suffix.  Spark's file listing already ignores names starting
+    with ``_`` or ``.``; the sink drops them again for sources that do not.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(folder)
+    return raw.select(
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.when(F.col("path").endswith(".gz"), F.lit("gzip")).otherwise(F.lit("none")).alias("compression"),
+        "content",
+    )
+
+
 class KeyedTableSink:
     """``foreachBatch`` function that quarantines and upserts one micro-batch.
 

@@ -139,3 +139,35 @@ def test_file_stream_job_matches_python_replay(spark, data_dir):
     want = sorted((k, *v) for k, v in table.items())
     got = sorted(tuple(r) for r in stream_ingest_traffic_files(spark, root).collect())
     assert got == want
+
+
+def test_landing_folder_stream_with_restart(spark, folder):
+    landing = f"{folder}/landing"
+    os.makedirs(landing)
+
+    def drop(name, data, mtime):
+        path = f"{landing}/{name}"
+        with open(path, "wb") as fh:
+            fh.write(data)
+        os.utime(path, (mtime, mtime))
+
+    base = 1_770_000_000
+    drop("a.log", (rec("k", "a") + "\n" + rec("j", "a") + "\n").encode(), base)
+    drop("_SUCCESS", b"", base + 1)
+    name = "stream_landing"
+    catalog.create_table_if_absent(spark, name, f"{folder}/t")
+    ck, q = f"{folder}/ck", f"{folder}/q"
+
+    def run():
+        src = ingest.landing_file_stream(spark, landing, max_files_per_trigger=1)
+        ingest.start_file_ingest(spark, src, name, ck, q, available_now=True).awaitTermination()
+
+    run()
+    assert {r[0]: r[1] for r in flat(spark, name)} == {"k": "a", "j": "a"}
+    drop("b.log.gz", gzip.compress((rec("k", "b") + "\r\nshort\n").encode()), base + 10)
+    drop("old.log", (rec("j", "old-late")).encode(), base - 100)
+    run()
+    run()
+    got = {r[0]: r[1] for r in flat(spark, name)}
+    assert got == {"k": "b", "j": "a"}
+    assert spark.read.parquet(q).count() == 1
