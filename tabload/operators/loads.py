@@ -24,7 +24,7 @@ from tabload.functions.fields import (
     tab_fields,
 )
 from tabload.operators.bounded import broadcast_if_small, collect_if_small
-from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written
+from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written, pack_family
 from tabload.operators.records import loadable_records
 
 WRITE_ORDER = ("load_no", "file_path", "line_no")
@@ -70,8 +70,7 @@ def accepted_records(lines: DataFrame) -> DataFrame:
 def latest_cells(records: DataFrame, key: str = "time", order=WRITE_ORDER,
                  family: str = WRITE_FAMILY) -> DataFrame:
     """Per row key, the six cells of the last record, packed as ``family``."""
-    last = last_written(records, key, order, CELL_QUALIFIERS)
-    return last.select(F.col(key).alias(KEY), F.struct(*CELL_QUALIFIERS).alias(family))
+    return pack_family(last_written(records, key, order, CELL_QUALIFIERS), family, CELL_QUALIFIERS, key)
 
 
 def key_collisions(lines: DataFrame) -> DataFrame:

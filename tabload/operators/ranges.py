@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabload.operators.bounded import MAX_BROADCAST_ROWS, collect_if_small
+from tabload.operators.bounded import collect_if_small
 from tabload.operators.keyed import KEY
 from tabload.operators.materialize import materialize
 

@@ -15,7 +15,6 @@ from tabload.functions.fields import (
     KEY_TOO_LONG,
     RECORD_FIELDS,
     SHORT_LINE,
-    defect_reason,
     field_at,
     field_count,
     line_defect_reason,
@@ -86,22 +85,6 @@ def traffic_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_
     return kept.select(*keep, *record_columns(tab_fields("line")))
 
 
-def classified_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
-    """Each line with its record fields, ``n_fields`` and ``reason`` (null if loadable).
-
-    Record fields are null for short lines; ``line`` is kept for reporting.
-    """
-    split = lines.select(*keep, "line", tab_fields("line").alias("fields"))
-    ok = F.size("fields") >= F.lit(N_RECORD_FIELDS)
-    return split.select(
-        *keep,
-        "line",
-        field_count("fields").alias("n_fields"),
-        defect_reason("fields").alias("reason"),
-        *[F.when(ok, c).alias(name) for c, name in zip(record_columns("fields"), RECORD_FIELDS)],
-    )
-
-
 def quarantined_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
     """Lines a load rejects, verbatim, with ``n_fields`` and ``reason``.
 
