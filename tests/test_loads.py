@@ -143,3 +143,12 @@ def test_written_files_are_sorted_with_disjoint_ranges(spark, data_dir, folder):
     spans.sort()
     for (_, hi), (lo, _) in zip(spans, spans[1:]):
         assert hi < lo
+
+
+def test_empty_input_creates_empty_table(spark, folder):
+    name = "loads_empty"
+    out = ingest_log(spark, spark.createDataFrame([], LINES), name, home=f"{folder}/t")
+    assert out.loaded == [] and out.failed == []
+    assert spark.catalog.tableExists(name)
+    assert spark.table(name).count() == 0
+    assert spark.table(name).columns == ["row_key", "colfamily", "tags"]
