@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabload.operators.bounded import collect_if_small
+
 # Up to this many needles are broadcast and tested against every row; beyond
 # it rows and needles are joined on shared character n-grams instead.
 MAX_BROADCAST_NEEDLES = 10_000
@@ -83,8 +85,13 @@ def contains_by_grams(rows: DataFrame, needles: DataFrame, column: str,
     ).select(*cols, F.col("_g.size").alias("_size"), F.col("_g.gram").alias("_gram"))
     matched = exploded.join(keyed, ["_size", "_gram"], "inner").where(value.contains(F.col("_needle")))
     out = matched.select(F.col("_nid").alias(needle_id), *cols)
-    empty = tagged.where(F.col("_size") == 0).select(F.col("_nid").alias(needle_id))
-    everything = rows.where(value.isNotNull()).crossJoin(empty).select(needle_id, *cols)
+    empty = collect_if_small(tagged.where(F.col("_size") == 0).select("_nid"))
+    if empty is None:
+        raise ValueError("too many empty needles: each matches every row")
+    if not empty:
+        return out
+    ids = F.array(*[F.lit(r["_nid"]) for r in empty])
+    everything = rows.where(value.isNotNull()).select(F.explode(ids).alias(needle_id), *cols)
     return out.unionByName(everything)
 
 
