@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabload.llm.decontaminate import find_benchmark_passages
+from tabload.llm.html_text import extract_main_text
 from tabload.llm.language import identify_languages, learn_languages
 from tabload.llm.licenses import scan_licenses
 from tabload.llm.ngram_join import similar_documents
+from tabload.llm.passages import repeated_passages
 from tabload.llm.pieces import decode_texts, encode_texts, load_transducer
 from tabload.llm.quality import learn_quality, score_quality
 from tabload.llm.url_filter import judge_urls
@@ -35,6 +38,11 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(read_input(spark, folder, "documents"), size=3, percent=90)
 
 
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document also has."""
+    return repeated_passages(read_input(spark, folder, "documents"))
+
+
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licenses(read_input(spark, folder, "documents"))
@@ -69,3 +77,13 @@ def predict_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_quality(docs, read_input(spark, folder, "labels").where(~held_out()))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where documents hold an item of the benchmark."""
+    return find_benchmark_passages(read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_input(spark, folder, "pages"))
