@@ -24,8 +24,11 @@ from tabload.llm.words import Words, chunks, mix
 #: which n-grams come first, so a shared counter costs time and never a link.
 RARITY_BITS = 20
 
-#: Hash ranges whose n-gram counts bound the overlap of two sets.
-RANGES = 16
+#: Turns in which each n-gram's sets are compared with one of them only.
+STAR_TURNS = 3
+
+#: Hash ranges whose n-gram counts bound the overlap of two sets, as a power of two.
+RANGE_BITS = 6
 
 
 def _gram_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -53,43 +56,40 @@ def _rarity(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: the size of its n-gram set, a digest equal for equal sets, and its rare-first prefix."""
+    """Per document: the size of its n-gram set, a digest equal for equal sets, its counts by hash range, and its rare-first prefix."""
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, size))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = rarity.value
         for batch in chunks(batches, "text"):
-            sizes, one, two, prefix = [], [], [], []
+            sizes, one, two, ranges, prefix = [], [], [], [], []
             for grams in _gram_sets(batch, size):
                 n = len(grams)
                 rare_first = np.argsort(levels[grams >> np.uint64(64 - RARITY_BITS)], kind="stable")
                 prefix.append(grams[rare_first[: n - -(-percent * n // 100) + 1]].view(np.int64))
+                ranges.append(np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS))
                 sizes.append(n)
                 one.append(grams.sum(dtype=np.uint64))
                 two.append(mix(grams, 1).sum(dtype=np.uint64))
             starts = np.concatenate([[0], np.cumsum([len(x) for x in prefix])]).astype(np.int32)
             grams = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(prefix)))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64)), grams],
-                names=["id", "n", "digest", "digest2", "prefix"],
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(ranges, pa.list_(pa.int32())), grams],
+                names=["id", "n", "digest", "digest2", "ranges", "prefix"],
             )
 
-    return docs.mapInArrow(cut, "id long, n long, digest long, digest2 long, prefix array<long>")
+    return docs.mapInArrow(cut, "id long, n long, digest long, digest2 long, ranges array<int>, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """The whole n-gram set of each document, and how many n-grams fall in each hash range."""
+    """The whole n-gram set of each document."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             grams = list(_gram_sets(batch, size))
-            counts = [np.bincount((x >> np.uint64(60)).astype(np.int64), minlength=RANGES) for x in grams]
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([x.view(np.int64) for x in grams], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))],
-                names=["id", "grams", "ranges"],
-            )
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([x.view(np.int64) for x in grams], pa.list_(pa.int64()))], names=["id", "grams"])
 
-    return docs.mapInArrow(sets, "id long, grams array<long>, ranges array<long>")
+    return docs.mapInArrow(sets, "id long, grams array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, tables: SharedTables) -> DataFrame:
@@ -97,10 +97,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, tables
     pairs = tables.save(pairs.distinct())
     wanted = tables.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = tables.save(_full_sets(docs.join(wanted, "id", "left_semi"), size))
-    side = {x: sets.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}"), F.col("ranges").alias(f"ranges_{x}")) for x in "ab"}
+    side = {x: sets.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"}
     total = F.size("grams_a") + F.size("grams_b")
-    apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    common = F.when((total - apart) * (100 + percent) >= total * (2 * percent), F.size(F.array_intersect("grams_a", "grams_b")))
+    common = F.size(F.array_intersect("grams_a", "grams_b"))
     links = tables.save(pairs.join(side["a"], "a").join(side["b"], "b").where(common * (100 + percent) >= total * percent).select("a", "b"))
     tables.free(pairs, wanted, sets)
     return links
@@ -126,28 +125,34 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     firsts = rows.join(classes.select(F.col("first").alias("id"), "digest", "digest2").distinct(), ["id", "digest", "digest2"], "left_semi")
     entries = firsts.select("id", "n", F.posexplode("prefix").alias("at", "gram")).distinct()
 
-    # Only n-grams in the prefix of several sets matter from here on.
-    shared = tables.save(entries.groupBy("gram").agg(F.min(F.struct("n", "id", "at")).alias("lead"), F.max("id").alias("most"), F.min("id").alias("least")).where("most <> least").select("gram", "lead"))
-    entries = tables.save(entries.join(shared, "gram").select("gram", "id", "n", "at", "lead"))
-
     def possible(a: str, b: str) -> F.Column:
-        """Whether set ``a``, the smaller one, can still match ``b``, given where they meet first."""
+        """Whether two sets can be similar, given their sizes and where they meet first."""
         ends = f"least({a}.n - {a}.at, {b}.n - {b}.at)"
-        return F.expr(f"100 * {a}.n >= {percent} * {b}.n AND {100 + percent} * {ends} >= {percent} * ({a}.n + {b}.n)")
-
-    # The smallest set of each n-gram is compared with the others first; what that
-    # joins needs no more comparisons, so close copies do not meet all with all.
-    stars = entries.alias("b").where(F.expr("b.id <> b.lead.id")).where(possible("b.lead", "b")).select(F.col("lead.id").alias("a"), F.col("id").alias("b"))
-    links = _verified(stars, docs, size, percent, tables)
-    joined = connected_components(links, tables)
-    group = F.coalesce("component", "id")
-    grouped = tables.save(entries.join(joined.withColumnRenamed("node", "id"), "id", "left").select("gram", "id", "n", "at", F.col("lead.id").alias("lead"), group.alias("group")))
-    split = tables.save(grouped.groupBy("gram").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram"))
-    open_entries = grouped.join(split, "gram", "left_semi").where("id <> lead")
-    a, b = open_entries.alias("a"), open_entries.alias("b")
-    meet = F.expr("a.gram = b.gram AND a.group <> b.group AND (a.n < b.n OR a.n = b.n AND a.id < b.id)")
-    others = a.join(b, meet & possible("a", "b")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    links = links.union(_verified(others, docs, size, percent, tables))
+        return F.expr(f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {100 + percent} * {ends} >= {percent} * ({a}.n + {b}.n)")
+
+    # One set of each n-gram, picked at random, is compared with the others. What that
+    # joins needs no more comparisons, so close copies never meet all with all.
+    links = None
+    entries = entries.withColumn("group", F.col("id"))
+    for turn in range(STAR_TURNS):
+        lead = F.min(F.struct(F.xxhash64("gram", "id", F.lit(turn)).alias("order"), "id", "n", "at", "group")).alias("lead")
+        shared = tables.save(entries.groupBy("gram").agg(lead, F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram", "lead"))
+        entries = tables.save(entries.join(shared, "gram").select("gram", "id", "n", "at", "group", "lead"))
+        stars = entries.alias("b").where("b.group <> b.lead.group").where(possible("b.lead", "b"))
+        found = _verified(stars.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")), docs, size, percent, tables)
+        links = found if links is None else links.union(found)
+        joined = connected_components(links, tables).select(F.col("node").alias("id"), "component")
+        entries = entries.join(joined, "id", "left").select("gram", "id", "n", "at", F.coalesce("component", "id").alias("group"))
+
+    # Sets that are still apart are compared in pairs, where the counts by hash range allow it.
+    split = tables.save(entries.groupBy("gram").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram"))
+    entries = tables.save(entries.join(split, "gram", "left_semi"))
+    entries = entries.join(rows.join(entries.select("id").distinct(), "id", "left_semi").select("id", "ranges"), "id")
+    a, b = entries.alias("a"), entries.alias("b")
+    apart = F.aggregate(F.zip_with("a.ranges", "b.ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    total = F.col("a.n") + F.col("b.n")
+    meet = F.expr("a.gram = b.gram AND a.group <> b.group AND a.id < b.id") & possible("a", "b") & ((total - apart) * (100 + percent) >= total * (2 * percent))
+    links = links.union(_verified(a.join(b, meet).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), docs, size, percent, tables))
 
     joined = connected_components(links, tables).withColumnRenamed("node", "first")
     whole = classes.where("rows > 1").join(joined, "first", "left").unionByName(classes.where("rows = 1").join(joined, "first"), allowMissingColumns=True)
