@@ -28,7 +28,7 @@ RARITY_BITS = 20
 STAR_TURNS = 3
 
 #: Hash ranges whose n-gram counts bound the overlap of two sets, as a power of two.
-RANGE_BITS = 6
+RANGE_BITS = 7
 
 
 def _gram_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
