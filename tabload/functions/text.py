@@ -17,13 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# One valid UTF-8 character, its bytes read as Latin-1 letters.
+VALID_CHARACTER = (
+    r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
 LINE_BREAK = "\r\n|\r|\n"
 
 
 def decode_utf8(content: Column | str) -> Column:
-    """Bytes to a string, each invalid byte sequence replaced by U+FFFD."""
+    """Bytes to a string, each byte that is not valid UTF-8 replaced by U+FFFD.
+
+    Only content with such bytes is cut into valid runs and single bytes.
+    """
     content = F.col(content) if isinstance(content, str) else content
-    return F.make_valid_utf8(content.cast("string"))
+    text = content.cast("string")
+    runs = F.regexp_extract_all(F.decode(content, "ISO-8859-1"), F.lit(f"(?s)(?:{VALID_CHARACTER}){{1,200}}|."), F.lit(0))
+    mended = F.transform(runs, lambda run: F.coalesce(F.try_validate_utf8(F.encode(run, "ISO-8859-1").cast("string")), F.lit("\ufffd")))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.array_join(mended, ""))
 
 
 def split_text_lines(text: Column | str) -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabload.operators.bounded import collect_if_small
 
 # Up to this many needles are broadcast and tested against every row; beyond
 # it rows and needles are joined on shared character n-grams instead.
@@ -76,23 +75,18 @@ def contains_by_grams(rows: DataFrame, needles: DataFrame, column: str,
         F.col(needle).alias("_needle"),
         F.least(F.length(needle), F.lit(gram)).alias("_size"),
     )
-    keyed = tagged.where(F.col("_size") > 0).select(
+    keyed = tagged.where(F.col("_size").isNotNull()).select(
         "_nid", "_needle", "_size", F.substring("_needle", 1, gram).alias("_gram")
     )
+    sized = [_sized_grams(value, g) for g in range(1, gram + 1)]
+    if not tagged.where(F.col("_size") == 0).isEmpty():
+        sized.append(F.array(F.struct(F.lit(0).alias("size"), F.lit("").alias("gram"))))
     exploded = rows.where(value.isNotNull()).select(
         *cols,
-        F.explode(F.concat(*[_sized_grams(value, g) for g in range(1, gram + 1)])).alias("_g"),
+        F.explode(F.concat(*sized)).alias("_g"),
     ).select(*cols, F.col("_g.size").alias("_size"), F.col("_g.gram").alias("_gram"))
     matched = exploded.join(keyed, ["_size", "_gram"], "inner").where(value.contains(F.col("_needle")))
-    out = matched.select(F.col("_nid").alias(needle_id), *cols)
-    empty = collect_if_small(tagged.where(F.col("_size") == 0).select("_nid"))
-    if empty is None:
-        raise ValueError("too many empty needles: each matches every row")
-    if not empty:
-        return out
-    ids = F.array(*[F.lit(r["_nid"]) for r in empty])
-    everything = rows.where(value.isNotNull()).select(F.explode(ids).alias(needle_id), *cols)
-    return out.unionByName(everything)
+    return matched.select(F.col("_nid").alias(needle_id), *cols)
 
 
 def filter_contains(rows: DataFrame, column: str, needle: str) -> DataFrame:

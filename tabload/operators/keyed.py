@@ -22,6 +22,9 @@ from tabload.functions.fields import CELL_QUALIFIERS
 KEY = "row_key"
 WRITE_FAMILY = "colfamily"
 
+#: Holds the write position of a row's last streamed record; not a family.
+POSITION_COLUMN = "_write_pos"
+
 # Families of the traffic table and their qualifiers, as stored.
 DEFAULT_FAMILIES: dict[str, tuple[str, ...]] = {
     "colfamily": CELL_QUALIFIERS,
@@ -45,7 +48,7 @@ def families_of(table: DataFrame) -> dict[str, tuple[str, ...]]:
     """Families and qualifiers of a stored table, read from its schema."""
     out = {}
     for field in table.schema.fields:
-        if isinstance(field.dataType, T.StructType) and field.name != KEY and not field.name.startswith("_"):
+        if isinstance(field.dataType, T.StructType) and field.name not in (KEY, POSITION_COLUMN):
             out[field.name] = tuple(f.name for f in field.dataType.fields)
     return out
 
@@ -130,7 +133,7 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
 
     ``table`` holds ``row_key`` and one struct per family (unique keys).
     ``updates`` holds ``row_key`` and ``family`` (unique keys).  New keys get
-    null in the other families; existing keys keep them.
+    null in the other families; existing keys keep them, and any other column.
 
     When ``position`` names a column present on both sides, an update only
     wins over a stored family written at a greater position; the stored value
@@ -148,13 +151,15 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     extra = [position] if position else []
     if position and position not in table.columns:
         table = table.withColumn(position, F.lit(None).cast(updates.schema[position].dataType))
-    t = table.select(KEY, *fams, *extra, F.lit(0).alias("_src"))
+    kept = [c for c in table.columns if c not in (KEY, *fams, *extra)]
+    t = table.select(KEY, *fams, *kept, *extra, F.lit(0).alias("_src"))
     upd_cols = []
     for f in fams:
         if f == family:
             upd_cols.append(F.col(family).cast(family_type(fams[f])).alias(f))
         else:
             upd_cols.append(F.lit(None).cast(family_type(fams[f])).alias(f))
+    upd_cols += [F.lit(None).cast(table.schema[c].dataType).alias(c) for c in kept]
     u = updates.select(KEY, *upd_cols, *extra, F.lit(1).alias("_src"))
     both = t.unionByName(u)
     if position:
@@ -168,6 +173,7 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
             aggs.append(F.max_by(f, "_rank").alias(f))
         else:
             aggs.append(F.max_by(f, -F.col("_src")).alias(f))
+    aggs += [F.max_by(c, -F.col("_src")).alias(c) for c in kept]
     if position:
         aggs.append(F.max_by(position, "_rank").alias(position))
     merged = both.repartitionByRange(F.col(KEY)).groupBy(KEY).agg(*aggs)

@@ -113,15 +113,17 @@ def latest_per_user(lines: DataFrame) -> DataFrame:
 def approx_keys_per_load(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per load: exact count of valid records and an HLL sketch estimate of distinct keys.
 
+    A load without a valid record has zero of both.
+
     ``lg_config_k = 14`` gives a relative standard error of about 0.8%.  The
     sketches merge on the map side and hold exact sets while small, so the
     cost does not depend on how keys are distributed, and per-load sketches
     could be unioned to size the whole table.
     """
-    recs = accepted_records(lines)
-    return recs.groupBy("load_no").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("time", lg_config_k)).cast("double").alias("est_keys"),
+    key = F.when(line_defect_reason("line").isNull(), F.split("line", "\t", 2)[0])
+    return lines.select("load_no", key.alias("key")).groupBy("load_no").agg(
+        F.count("key").alias("n_records"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).cast("double"), F.lit(0.0)).alias("est_keys"),
     )
 
 

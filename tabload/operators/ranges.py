@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabload.operators.bounded import collect_if_small
@@ -139,7 +140,6 @@ def ranked_keys(keys: DataFrame) -> tuple[DataFrame, int]:
     sorted keys are materialized first so both passes see identical
     partitions even if tasks are retried.
     """
-    spark = keys.sparkSession
     sorted_keys = keys.select(KEY).repartitionByRange(F.col(KEY)).sortWithinPartitions(KEY)
     sorted_keys = sorted_keys.select(
         KEY,
@@ -148,15 +148,11 @@ def ranked_keys(keys: DataFrame) -> tuple[DataFrame, int]:
     )
     sorted_keys = materialize(sorted_keys)
     first = sorted_keys.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    rows = collect_if_small(first)
-    if rows is None:
-        raise RuntimeError("too many partitions to rank keys; lower spark.sql.shuffle.partitions")
-    offsets, total = [], 0
-    for r in sorted(rows, key=lambda r: r["_part"]):
-        offsets.append((r["_part"], total, r["_first"]))
-        total += r["_n"]
-    spark_offsets = spark.createDataFrame(offsets, "_part int, _offset long, _first long")
-    return sorted_keys.join(F.broadcast(spark_offsets), "_part").select(
+    # One row per partition, so a window over all of them stays small.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(first.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    total = offsets.agg(F.sum("_n")).first()[0] or 0
+    return sorted_keys.join(offsets, "_part").select(
         KEY, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("rank")
     ), total
 

@@ -27,9 +27,10 @@ from tabload.operators.keyed import (
     merge_family,
     table_cells,
 )
-from tabload.operators.loads import WRITE_ORDER, accepted_records, good_load_lines, latest_cells
+from tabload.operators.loads import WRITE_ORDER, accepted_records, good_load_lines, latest_cells, load_status
+from tabload.operators.materialize import materialize
 from tabload.operators.records import loadable_records, quarantined_lines
-from tabload.plans.catalog import create_table_if_absent, new_version_path, table_home, write_version
+from tabload.plans.catalog import create_table_if_absent, new_version_path, table_home, table_location, write_version
 
 
 @dataclass
@@ -37,32 +38,44 @@ class LoadOutcome:
     """What one call to :func:`ingest_log` did."""
 
     version_path: str
-    loaded: list[int]
-    failed: list[int]
+    #: One row per load: ``load_no``, ``n_lines``, ``n_bad_lines`` and ``status``.
+    status: DataFrame
+
+    @property
+    def loaded(self) -> list[int]:
+        return self._numbers("loaded")
+
+    @property
+    def failed(self) -> list[int]:
+        return self._numbers("failed")
+
+    def _numbers(self, status: str) -> list[int]:
+        return [r[0] for r in self.status.where(F.col("status") == status).select("load_no").orderBy("load_no").collect()]
 
 
 def ingest_log(spark: SparkSession, lines: DataFrame, table: str, home: str | None = None,
-               families: Families = DEFAULT_FAMILIES, family: str = WRITE_FAMILY) -> LoadOutcome:
+               families: Families = DEFAULT_FAMILIES, family: str = WRITE_FAMILY,
+               raise_on_failure: bool = False) -> LoadOutcome:
     """Apply each load of ``lines`` (load_no, file_path, line_no, line) to ``table``.
 
     The table is created with ``families`` if absent (``home`` is then
     required).  Loads holding a line with fewer than seven fields, an empty
-    field 0 or a field 0 over 32,767 UTF-8 bytes change nothing.
+    field 0 or a field 0 over 32,767 UTF-8 bytes change nothing.  With
+    ``raise_on_failure`` a single such load raises and no load is applied.
     """
     if home is not None:
         create_table_if_absent(spark, table, home, families)
-    good, status = good_load_lines(lines)
+    status = materialize(load_status(lines))
+    if raise_on_failure and not status.where("status = 'failed'").isEmpty():
+        raise ValueError(f"a load holds malformed lines; nothing was written to {table}")
+    if status.where("status = 'loaded'").isEmpty():
+        return LoadOutcome(table_location(spark, table), status)
+    good, _ = good_load_lines(lines, status)
     recs = accepted_records(good)
     latest = latest_cells(recs, family=family)
     merged = merge_family(spark.table(table), latest, family)
     path = write_version(spark, table, merged)
-    if status is None:
-        return LoadOutcome(path, [], [])
-    return LoadOutcome(
-        path,
-        sorted(r["load_no"] for r in status if r["status"] == "loaded"),
-        sorted(r["load_no"] for r in status if r["status"] == "failed"),
-    )
+    return LoadOutcome(path, status)
 
 
 def ingest_with_quarantine(spark: SparkSession, lines: DataFrame, table: str, home: str | None = None,

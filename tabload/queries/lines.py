@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabload.functions.fields import CELL_QUALIFIERS
 from tabload.operators import contains, keyed, loads, records
 from tabload.sources.files import file_lines
+from tabload.operators.usage import daily_usage
 from tabload.sources.tables import read_input, read_log_files, read_log_lines
 
 
@@ -31,6 +32,11 @@ def report_short_lines(spark: SparkSession, root: str) -> DataFrame:
     return records.short_lines(read_log_lines(spark, root))
 
 
+def daily_user_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Upload and download totals of each subscriber per day, repeated deliveries counted once."""
+    return daily_usage(read_log_lines(spark, root))
+
+
 def parse_traffic_records(spark: SparkSession, root: str) -> DataFrame:
     """Every line with seven or more fields as a named traffic record, overwritten ones included."""
     return records.traffic_records(read_log_lines(spark, root))

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabload.functions.fields import CELL_QUALIFIERS
-from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written, merge_family
+from tabload.operators.keyed import KEY, POSITION_COLUMN, WRITE_FAMILY, last_written, merge_family
 from tabload.operators.records import loadable_records, quarantined_lines
 from tabload.plans.catalog import ensure_column, write_version
 from tabload.sources.files import file_lines
@@ -39,7 +39,6 @@ from tabload.sources.tables import spread
 LINE_POSITION = ("load_no", "file_path", "line_no")
 FILE_POSITION = ("arrived_at", "file_path", "line_no")
 
-POSITION_COLUMN = "_write_pos"
 
 LOG_LINES_SCHEMA = T.StructType(
     [

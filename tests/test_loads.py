@@ -38,7 +38,7 @@ def test_sequence_of_loads(spark, folder):
     out = ingest_log(spark, load(5, [rec("t4", "e"), "short\tline"]), name)
     assert out.failed == [5]
     assert state(spark, name) == {"t1": "a", "t2": "b", "t3": "d"}
-    assert catalog.table_location(spark, name) != before
+    assert catalog.table_location(spark, name) == before
     ingest_log(spark, load(6, [rec("t1", "")]), name)
     assert state(spark, name) == {"t1": "", "t2": "b", "t3": "d"}
 

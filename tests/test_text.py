@@ -14,7 +14,8 @@ def expected_lines(path, compression, content):
     if name.startswith("_") or name.startswith("."):
         return []
     data = gzip.decompress(content) if compression == "gzip" else content
-    text = data.decode("utf-8", errors="replace")
+    text = data.decode("utf-8", errors="surrogateescape")
+    text = re.sub("[\udc80-\udcff]", "\ufffd", text)
     parts = re.split("\r\n|\r|\n", text)
     if parts and parts[-1] == "":
         parts = parts[:-1]
@@ -24,7 +25,7 @@ def expected_lines(path, compression, content):
 def test_file_lines_against_python(spark):
     t = datetime(2026, 3, 1)
     files = [
-        ("/l/a.log", t, "none", b"a\tb\r\nc\rd\n\ne\xffz\r\n"),
+        ("/l/a.log", t, "none", b"\xe4\xb8z\n\xe4\xb8\xad\xf0\x9f\n".ljust(9000, b"x") + b"\na\tb\r\nc\rd\n\ne\xffz\r\n"),
         ("/l/b.log", t, "none", b"no final newline"),
         ("/l/c.log.gz", t, "gzip", gzip.compress(b"x\r\ny\n\n")),
         ("/l/empty.log", t, "none", b""),
@@ -36,8 +37,8 @@ def test_file_lines_against_python(spark):
     got = sorted(tuple(r) for r in file_lines(df).collect())
     want = sorted(x for f in files for x in expected_lines(f[0], f[2], f[3]))
     assert got == want
-    assert ("/l/a.log", 4, "") in got
-    assert ("/l/a.log", 5, "e�z") in got
+    assert ("/l/a.log", 1, "\ufffd\ufffdz") in got
+    assert ("/l/a.log", 8, "e�z") in got
 
 
 def test_scan_text_lines_on_table(spark, data_dir):
