@@ -21,6 +21,9 @@ from tabload.llm.words import NOT_ALPHANUMERIC, Words, chunks
 #: Only this many labelled rows, picked by a hash of their id, are used to fit the model.
 TRAINING_ROWS = 4000
 
+#: Training texts are turned into vectors this many at a time, to keep memory low.
+SLICE = 100
+
 TOKEN_BITS = 15
 DIMENSIONS = 32
 HIDDEN = 24
@@ -65,11 +68,12 @@ def _pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 def _index_words(texts: pa.Array) -> np.ndarray:
     """Random indexing over the given texts, with one neighbour on each side."""
     own = np.random.default_rng(11).standard_normal((1 << TOKEN_BITS, DIMENSIONS)).astype(np.float32)
-    (words, a), (symbols, b) = _tokens(texts)
-    tokens = np.concatenate([words, symbols])[np.argsort(np.concatenate([a.starts, b.starts]), kind="stable")]
     met = np.zeros_like(own)
-    np.add.at(met, tokens[1:], own[tokens[:-1]])
-    np.add.at(met, tokens[:-1], own[tokens[1:]])
+    for i in range(0, len(texts), SLICE):
+        (words, a), (symbols, b) = _tokens(texts.slice(i, SLICE))
+        tokens = np.concatenate([words, symbols])[np.argsort(np.concatenate([a.starts, b.starts]), kind="stable")]
+        np.add.at(met, tokens[1:], own[tokens[:-1]])
+        np.add.at(met, tokens[:-1], own[tokens[1:]])
     met /= np.maximum(np.linalg.norm(met, axis=1, keepdims=True), 1)
     return met + own
 
@@ -98,7 +102,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     table = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(ids), "id").orderBy(F.xxhash64("id"), "id").toArrow()
     texts, y = table["text"].combine_chunks(), table["y"].to_numpy()
     vectors = _index_words(texts)
-    pooled = np.concatenate([_pool(texts.slice(i, 500), vectors) for i in range(0, len(texts), 500)] or [np.zeros((0, 2 * DIMENSIONS))])
+    pooled = np.concatenate([_pool(texts.slice(i, SLICE), vectors) for i in range(0, len(texts), SLICE)] or [np.zeros((0, 2 * DIMENSIONS))])
     if not len(y):
         return QualityModel(vectors, np.zeros(2 * DIMENSIONS), np.ones(2 * DIMENSIONS), (np.zeros((2 * DIMENSIONS, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0), 1.0)
     centre, spread = pooled.mean(axis=0), pooled.std(axis=0) + 1e-6
