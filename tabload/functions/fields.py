@@ -96,18 +96,24 @@ def has_record_fields(line: Column | str) -> Column:
     return F.octet_length(before_sixth) < F.octet_length(trimmed)
 
 
-def line_defect_reason(line: Column | str) -> Column:
+def line_defect_reason(line: Column | str, key: str = "time") -> Column:
     """:func:`defect_reason` computed from the raw line with string functions only.
 
+    ``key`` names the field that is the row key.
+
     Filters cannot share a computed array with the projection above them
     (Spark inlines it into the predicate), so predicates use this cheaper form
     and the line is split once, in the projection.
     """
     line = _col(line)
+    at = RECORD_FIELDS.index(key)
+    value = F.substring_index(line, TAB, at + 1)
+    if at > 0:
+        value = F.substring_index(value, TAB, -1)
     return (
         F.when(~has_record_fields(line), F.lit(SHORT_LINE))
-        .when(line.startswith(TAB), F.lit(EMPTY_KEY))
-        .when(F.octet_length(F.substring_index(line, TAB, 1)) > F.lit(MAX_KEY_BYTES), F.lit(KEY_TOO_LONG))
+        .when(value == F.lit(""), F.lit(EMPTY_KEY))
+        .when(F.octet_length(value) > F.lit(MAX_KEY_BYTES), F.lit(KEY_TOO_LONG))
     )
 
 

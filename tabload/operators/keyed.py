@@ -109,12 +109,13 @@ def flatten_table(table: DataFrame, families: Families = DEFAULT_FAMILIES,
 def table_cells(table: DataFrame, families: Families = DEFAULT_FAMILIES) -> DataFrame:
     """One row per non-null cell: row_key, family, qualifier, value.
 
-    A null family or a null cell gives no row; ``''`` is a cell.
+    A null family or a null cell gives no row; ``''`` is a cell. The cells of a
+    row come in order of family and qualifier.
     """
     entries = [
         F.struct(F.lit(f).alias("family"), F.lit(q).alias("qualifier"), F.col(f"{f}.{q}").alias("value"))
-        for f, qualifiers in families.items()
-        for q in qualifiers
+        for f in sorted(families)
+        for q in sorted(families[f])
     ]
     return (
         table.select(KEY, F.inline(F.array(*entries)))
@@ -134,6 +135,7 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     ``table`` holds ``row_key`` and one struct per family (unique keys).
     ``updates`` holds ``row_key`` and ``family`` (unique keys).  New keys get
     null in the other families; existing keys keep them, and any other column.
+    So do cells of ``family`` that the updates have no field for.
 
     When ``position`` names a column present on both sides, an update only
     wins over a stored family written at a greater position; the stored value
@@ -148,6 +150,10 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     fams = families_of(table)
     if family not in fams:
         raise ValueError(f"the table has no column family {family!r}; it has {sorted(fams)}")
+    written = updates.schema[family].dataType.names
+    if not set(written) <= set(fams[family]):
+        raise ValueError(f"the column family {family!r} has no cells {sorted(set(written) - set(fams[family]))}")
+    untouched = [q for q in fams[family] if q not in written]
     extra = [position] if position else []
     if position and position not in table.columns:
         table = table.withColumn(position, F.lit(None).cast(updates.schema[position].dataType))
@@ -156,7 +162,7 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     upd_cols = []
     for f in fams:
         if f == family:
-            upd_cols.append(F.col(family).cast(family_type(fams[f])).alias(f))
+            upd_cols.append(F.struct(*[F.col(f"{f}.{q}") if q in written else F.lit(None).cast("string").alias(q) for q in fams[f]]).alias(f))
         else:
             upd_cols.append(F.lit(None).cast(family_type(fams[f])).alias(f))
     upd_cols += [F.lit(None).cast(table.schema[c].dataType).alias(c) for c in kept]
@@ -176,7 +182,11 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     aggs += [F.max_by(c, -F.col("_src")).alias(c) for c in kept]
     if position:
         aggs.append(F.max_by(position, "_rank").alias(position))
+    aggs += [F.max_by(f"{family}.{q}", -F.col("_src")).alias(f"_stored_{q}") for q in untouched]
     merged = both.repartitionByRange(F.col(KEY)).groupBy(KEY).agg(*aggs)
+    for q in untouched:
+        cell = F.col(family).withField(q, F.col(f"_stored_{q}"))
+        merged = merged.withColumn(family, cell).drop(f"_stored_{q}")
     return merged.sortWithinPartitions(KEY)
 
 

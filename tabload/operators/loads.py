@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from tabload.functions.fields import (
     CELL_QUALIFIERS,
+    RECORD_FIELDS,
     line_defect_reason,
     has_record_fields,
     record_columns,
@@ -30,9 +31,9 @@ from tabload.operators.records import loadable_records
 WRITE_ORDER = ("load_no", "file_path", "line_no")
 
 
-def load_status(lines: DataFrame) -> DataFrame:
-    """Per load: ``n_lines``, ``n_bad_lines`` and ``status`` (``'loaded'`` or ``'failed'``)."""
-    bad = F.when(line_defect_reason("line").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+def load_status(lines: DataFrame, key: str = "time") -> DataFrame:
+    """Per load keyed by ``key``: ``n_lines``, ``n_bad_lines`` and ``status`` (``'loaded'`` or ``'failed'``)."""
+    bad = F.when(line_defect_reason("line", key).isNotNull(), F.lit(1)).otherwise(F.lit(0))
     return (
         lines.select("load_no", bad.alias("bad"))
         .groupBy("load_no")
@@ -62,15 +63,16 @@ def good_load_lines(lines: DataFrame, status: DataFrame | None = None):
     return lines.join(broadcast_if_small(good), "load_no", "left_semi"), None
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
+def accepted_records(lines: DataFrame, key: str = "time") -> DataFrame:
     """Records of lines that would load on their own: seven fields and a valid key."""
-    return loadable_records(lines, WRITE_ORDER)
+    return loadable_records(lines, WRITE_ORDER, key)
 
 
 def latest_cells(records: DataFrame, key: str = "time", order=WRITE_ORDER,
                  family: str = WRITE_FAMILY) -> DataFrame:
-    """Per row key, the six cells of the last record, packed as ``family``."""
-    return pack_family(last_written(records, key, order, CELL_QUALIFIERS), family, CELL_QUALIFIERS, key)
+    """Per row key, the six other fields of the last record as cells, packed as ``family``."""
+    cells = [f for f in RECORD_FIELDS if f != key]
+    return pack_family(last_written(records, key, order, cells), family, cells, key)
 
 
 def key_collisions(lines: DataFrame) -> DataFrame:
@@ -205,26 +207,21 @@ def cell_versions(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY
     differs, null and '' being different) and versions_back (1 for the value
     just before the current one).  Absent stored cells are not versions.
     """
-    writes = writes_per_load(lines)
-    keys = writes.select(KEY).distinct()
-    base = table.join(keys, KEY, "left_semi").select(
-        KEY, F.lit(0).alias("load_no"), F.col(family).alias("cells")
-    ).where(F.col("cells").isNotNull())
-    versions = base.unionByName(writes)
-    cells = versions.select(
-        KEY,
-        "load_no",
-        F.inline(
-            F.array(*[F.struct(F.lit(q).alias("qualifier"), F.col(f"cells.{q}").alias("value")) for q in CELL_QUALIFIERS])
-        ),
-    )
-    per_cell = Window.partitionBy(KEY, "qualifier").orderBy(F.col("load_no").desc())
-    ranked = (
-        cells.withColumn("replaced_by_load", F.lag("load_no").over(per_cell))
-        .withColumn("replaced_with", F.lag("value").over(per_cell))
-        .withColumn("versions_back", F.row_number().over(per_cell) - F.lit(1))
+    base = table.select(KEY, F.lit(0).alias("load_no"), F.col(family).alias("cells")).where(F.col("cells").isNotNull())
+    newest_first = Window.partitionBy(KEY).orderBy(F.col("load_no").desc())
+    replaced = (
+        base.unionByName(writes_per_load(lines))
+        .withColumn("replaced_by_load", F.lag("load_no").over(newest_first))
+        .withColumn("newer", F.lag("cells").over(newest_first))
+        .withColumn("versions_back", F.row_number().over(newest_first) - F.lit(1))
+        .where(F.col("versions_back") >= F.lit(1))
     )
-    return ranked.where(F.col("versions_back") >= F.lit(1)).where(F.col("value").isNotNull()).select(
+    entries = [
+        F.struct(F.lit(q).alias("qualifier"), F.col(f"cells.{q}").alias("value"), F.col(f"newer.{q}").alias("replaced_with"))
+        for q in CELL_QUALIFIERS
+    ]
+    cells = replaced.select(KEY, "load_no", "replaced_by_load", "versions_back", F.inline(F.array(*entries)))
+    return cells.where(F.col("value").isNotNull()).select(
         KEY,
         F.lit(family).alias("family"),
         "qualifier",

@@ -96,9 +96,10 @@ def quarantined_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "fil
     )
 
 
-def loadable_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
-    """Records that a load accepts: seven or more fields and a key of 1 to 32,767 bytes."""
-    kept = lines.where(line_defect_reason("line").isNull())
+def loadable_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no"),
+                     key: str = "time") -> DataFrame:
+    """Records that a load keyed by ``key`` accepts: seven or more fields and a key of 1 to 32,767 bytes."""
+    kept = lines.where(line_defect_reason("line", key).isNull())
     return kept.select(*keep, *record_columns(tab_fields("line")))
 
 

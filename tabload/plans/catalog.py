@@ -20,6 +20,9 @@ from tabload.operators.keyed import DEFAULT_FAMILIES, Families, in_key_order, ta
 
 HOME_PROPERTY = "tabload.home"
 
+#: Version folders that this process wrote, oldest first, by the table's home.
+_written: dict[str, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder shared by the cluster for intermediate and run-scoped tables.
@@ -125,12 +128,31 @@ def write_version(spark: SparkSession, name: str, rows: DataFrame) -> str:
 
     ``rows`` must already be in key order (see :func:`in_key_order`).
     """
-    path = new_version_path(table_home(spark, name))
+    home = table_home(spark, name)
+    path = new_version_path(home)
     rows.write.parquet(path)
+    _written.setdefault(home, []).append(path)
     switch_location(spark, name, path)
     return path
 
 
+def remove_old_versions(spark: SparkSession, name: str, keep: int = 1) -> list[str]:
+    """Delete all but the newest ``keep`` of the versions that this process wrote; returns their folders.
+
+    Data that the table was registered over and versions of other processes stay.
+    Readers of a deleted version fail, so call this when none is left.
+    """
+    if keep < 1:
+        raise ValueError("the current version cannot be removed")
+    versions = _written.get(table_home(spark, name), [])
+    old = versions[:-keep]
+    for path in old:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        versions.remove(path)
+    return old
+
+
 def rewrite_in_key_order(spark: SparkSession, name: str) -> str:
     """Rewrite a table unchanged into files sorted by row key with disjoint key ranges."""
     return write_version(spark, name, in_key_order(spark.table(name)))

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabload.functions.fields import RECORD_FIELDS
 from tabload.operators.keyed import (
     DEFAULT_FAMILIES,
-    KEY,
     WRITE_FAMILY,
     Families,
     encode_cells,
@@ -30,9 +30,18 @@ from tabload.operators.keyed import (
 from tabload.operators.loads import WRITE_ORDER, accepted_records, good_load_lines, latest_cells, load_status
 from tabload.operators.materialize import materialize
 from tabload.operators.records import loadable_records, quarantined_lines
+from tabload.sources.files import text_lines
 from tabload.plans.catalog import create_table_if_absent, new_version_path, table_home, table_location, write_version
 
 
+#: Families of a table that can be keyed by any field of a record.
+RECORD_FAMILIES = {WRITE_FAMILY: RECORD_FIELDS}
+
+
+class LoadFailed(ValueError):
+    """A load was refused; the table is as it was."""
+
+
 @dataclass
 class LoadOutcome:
     """What one call to :func:`ingest_log` did."""
@@ -55,29 +64,45 @@ class LoadOutcome:
 
 def ingest_log(spark: SparkSession, lines: DataFrame, table: str, home: str | None = None,
                families: Families = DEFAULT_FAMILIES, family: str = WRITE_FAMILY,
-               raise_on_failure: bool = False) -> LoadOutcome:
+               raise_on_failure: bool = False, key: str = "time") -> LoadOutcome:
     """Apply each load of ``lines`` (load_no, file_path, line_no, line) to ``table``.
 
     The table is created with ``families`` if absent (``home`` is then
-    required).  Loads holding a line with fewer than seven fields, an empty
-    field 0 or a field 0 over 32,767 UTF-8 bytes change nothing.  With
-    ``raise_on_failure`` a single such load raises and no load is applied.
+    required).  The field ``key`` of each record is its row key, the other six
+    are its cells.  Loads holding a line with fewer than seven fields, an empty
+    key or a key over 32,767 UTF-8 bytes change nothing.  With
+    ``raise_on_failure`` a single such load raises :class:`LoadFailed` and no
+    load is applied.
     """
+    if key not in RECORD_FIELDS:
+        raise LoadFailed(f"{key!r} is not a field of a traffic record; nothing was written to {table}")
     if home is not None:
         create_table_if_absent(spark, table, home, families)
-    status = materialize(load_status(lines))
+    status = materialize(load_status(lines, key))
     if raise_on_failure and not status.where("status = 'failed'").isEmpty():
-        raise ValueError(f"a load holds malformed lines; nothing was written to {table}")
+        raise LoadFailed(f"a load holds malformed lines; nothing was written to {table}")
     if status.where("status = 'loaded'").isEmpty():
         return LoadOutcome(table_location(spark, table), status)
-    good, _ = good_load_lines(lines, status)
-    recs = accepted_records(good)
-    latest = latest_cells(recs, family=family)
-    merged = merge_family(spark.table(table), latest, family)
-    path = write_version(spark, table, merged)
+    path = write_version(spark, table, merged_with_loads(spark.table(table), lines, status, family, key))
     return LoadOutcome(path, status)
 
 
+def merged_with_loads(stored: DataFrame, lines: DataFrame, status: DataFrame | None = None,
+                      family: str = WRITE_FAMILY, key: str = "time") -> DataFrame:
+    """The rows of ``stored`` after every good load of ``lines``, in key order; nothing is written."""
+    good, _ = good_load_lines(lines, status if status is not None else load_status(lines, key))
+    return merge_family(stored, latest_cells(accepted_records(good, key), key, family=family), family)
+
+
+def load_folder(spark: SparkSession, folder: str, table: str, home: str | None = None, key: str = "time") -> LoadOutcome:
+    """Load the text logs directly in ``folder`` into ``table`` as one load, or raise :class:`LoadFailed`.
+
+    Of records that share a key, the last one by file name and place in the file wins.
+    """
+    lines = text_lines(spark, folder).withColumn("load_no", F.lit(1))
+    return ingest_log(spark, lines, table, home, RECORD_FAMILIES, raise_on_failure=True, key=key)
+
+
 def ingest_with_quarantine(spark: SparkSession, lines: DataFrame, table: str, home: str | None = None,
                            families: Families = DEFAULT_FAMILIES, family: str = WRITE_FAMILY) -> DataFrame:
     """Load every well-formed line and set malformed ones aside; no load fails.
@@ -95,14 +120,12 @@ def ingest_with_quarantine(spark: SparkSession, lines: DataFrame, table: str, ho
     return spark.read.parquet(side_path)
 
 
-def export_cells(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Write the table's cells as UTF-8 bytes for bulk import, in key order.
+def export_cells(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write the cells of keyed rows as UTF-8 bytes for bulk import.
 
-    Files hold disjoint row-key ranges and are sorted by row key, family and
-    qualifier bytes.  Returns the written cells.
+    ``rows`` must be in key order, as :func:`merged_with_loads` returns them; each
+    row is split in place.  Files then hold disjoint row-key ranges and are sorted
+    by row key, family and qualifier bytes.  Returns the written cells.
     """
-    stored = spark.table(table)
-    cells = table_cells(stored, families_of(stored))
-    ordered = cells.repartitionByRange(F.col(KEY)).sortWithinPartitions(KEY, "family", "qualifier")
-    encode_cells(ordered).write.parquet(path)
+    encode_cells(table_cells(rows, families_of(rows))).write.parquet(path)
     return spark.read.parquet(path)

@@ -52,6 +52,19 @@ def file_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the text logs directly in ``folder``: file_path, line_no, line.
+
+    Large plain files are read by many tasks, so ``line_no`` is no count but a
+    pair that orders the lines of a file: where its split begins and the row's
+    number within the read. Files ending in ``.gz`` are decompressed.
+    """
+    at = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("file_path"), at.alias("line_no"), decode_utf8(F.col("value").cast("binary")).alias("line")
+    )
+
+
 def landing_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Files of a landing folder as file rows, using Spark's binary file reader.
 

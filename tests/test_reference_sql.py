@@ -8,7 +8,7 @@ import pytest
 from tabload.queries import lines, loads, streams, table
 from tabload.queries.reference_sql import available, reference_sql
 
-TABLES = ["log_lines", "log_files", "keyed_rows", "host_watchlist", "scan_ranges"]
+TABLES = ["log_lines", "log_files", "keyed_rows", "host_watchlist", "scan_ranges", "erasure_requests"]
 MODULES = (lines, table, loads, streams)
 
 
