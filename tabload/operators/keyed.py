@@ -134,7 +134,8 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
 
     ``table`` holds ``row_key`` and one struct per family (unique keys).
     ``updates`` holds ``row_key`` and ``family`` (unique keys).  New keys get
-    null in the other families; existing keys keep them, and any other column.
+    null in the other families; existing keys keep them, and any other column
+    that the updates lack.
     So do cells of ``family`` that the updates have no field for.
 
     When ``position`` names a column present on both sides, an update only
@@ -165,7 +166,8 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
             upd_cols.append(F.struct(*[F.col(f"{f}.{q}") if q in written else F.lit(None).cast("string").alias(q) for q in fams[f]]).alias(f))
         else:
             upd_cols.append(F.lit(None).cast(family_type(fams[f])).alias(f))
-    upd_cols += [F.lit(None).cast(table.schema[c].dataType).alias(c) for c in kept]
+    brought = [c for c in kept if c in updates.columns]
+    upd_cols += [(F.col(c) if c in brought else F.lit(None)).cast(table.schema[c].dataType).alias(c) for c in kept]
     u = updates.select(KEY, *upd_cols, *extra, F.lit(1).alias("_src"))
     both = t.unionByName(u)
     if position:
@@ -179,7 +181,7 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
             aggs.append(F.max_by(f, "_rank").alias(f))
         else:
             aggs.append(F.max_by(f, -F.col("_src")).alias(f))
-    aggs += [F.max_by(c, -F.col("_src")).alias(c) for c in kept]
+    aggs += [F.max_by(c, F.col("_src") if c in brought else -F.col("_src")).alias(c) for c in kept]
     if position:
         aggs.append(F.max_by(position, "_rank").alias(position))
     aggs += [F.max_by(f"{family}.{q}", -F.col("_src")).alias(f"_stored_{q}") for q in untouched]

@@ -25,7 +25,7 @@ from tabload.functions.fields import (
     tab_fields,
 )
 from tabload.operators.bounded import broadcast_if_small, collect_if_small
-from tabload.operators.keyed import KEY, WRITE_FAMILY, last_written, pack_family
+from tabload.operators.keyed import KEY, POSITION_COLUMN, WRITE_FAMILY, last_written, pack_family
 from tabload.operators.records import loadable_records
 
 WRITE_ORDER = ("load_no", "file_path", "line_no")
@@ -69,10 +69,16 @@ def accepted_records(lines: DataFrame, key: str = "time") -> DataFrame:
 
 
 def latest_cells(records: DataFrame, key: str = "time", order=WRITE_ORDER,
-                 family: str = WRITE_FAMILY) -> DataFrame:
-    """Per row key, the six other fields of the last record as cells, packed as ``family``."""
+                 family: str = WRITE_FAMILY, with_position: bool = False) -> DataFrame:
+    """Per row key, the six other fields of the last record as cells, packed as ``family``.
+
+    ``with_position`` adds the record's write position.
+    """
     cells = [f for f in RECORD_FIELDS if f != key]
-    return pack_family(last_written(records, key, order, cells), family, cells, key)
+    if not with_position:
+        return pack_family(last_written(records, key, order, cells), family, cells, key)
+    last = last_written(records, key, order, [*cells, *order]).withColumn(POSITION_COLUMN, F.struct(*order))
+    return pack_family(last, family, cells, key, keep=[POSITION_COLUMN])
 
 
 def key_collisions(lines: DataFrame) -> DataFrame:

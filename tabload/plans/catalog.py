@@ -46,6 +46,11 @@ def new_version_path(home: str) -> str:
     return f"{home.rstrip('/')}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -67,8 +72,17 @@ def table_location(spark: SparkSession, name: str) -> str:
     return table_details(spark, name)["Location"]
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+
+
+def set_table_properties(spark: SparkSession, name: str, values: dict[str, str]) -> None:
+    pairs = ", ".join(f"'{k}' = '{v}'" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({pairs})")
+
+
 def table_home(spark: SparkSession, name: str) -> str:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+    props = table_properties(spark, name)
     if HOME_PROPERTY not in props:
         raise ValueError(f"table {name} has no {HOME_PROPERTY} property; register it with a home folder")
     return props[HOME_PROPERTY]

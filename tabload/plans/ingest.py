@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tabload.functions.fields import RECORD_FIELDS
 from tabload.operators.keyed import (
     DEFAULT_FAMILIES,
+    POSITION_COLUMN,
     WRITE_FAMILY,
     Families,
     encode_cells,
@@ -91,7 +92,13 @@ def merged_with_loads(stored: DataFrame, lines: DataFrame, status: DataFrame | N
                       family: str = WRITE_FAMILY, key: str = "time") -> DataFrame:
     """The rows of ``stored`` after every good load of ``lines``, in key order; nothing is written."""
     good, _ = good_load_lines(lines, status if status is not None else load_status(lines, key))
-    return merge_family(stored, latest_cells(accepted_records(good, key), key, family=family), family)
+    return merge_family(stored, _updates(stored, accepted_records(good, key), family, key), family)
+
+
+def _updates(stored: DataFrame, records: DataFrame, family: str, key: str = "time") -> DataFrame:
+    """What ``records`` write, with write positions if lines are also streamed into the table."""
+    streamed = POSITION_COLUMN in stored.columns and stored.schema[POSITION_COLUMN].dataType.names == list(WRITE_ORDER)
+    return latest_cells(records, key, family=family, with_position=streamed)
 
 
 def load_folder(spark: SparkSession, folder: str, table: str, home: str | None = None, key: str = "time") -> LoadOutcome:
@@ -115,8 +122,8 @@ def ingest_with_quarantine(spark: SparkSession, lines: DataFrame, table: str, ho
         create_table_if_absent(spark, table, home, families)
     side_path = new_version_path(f"{table_home(spark, table)}/_quarantine")
     quarantined_lines(lines).write.parquet(side_path)
-    latest = latest_cells(loadable_records(lines, WRITE_ORDER), family=family)
-    write_version(spark, table, merge_family(spark.table(table), latest, family))
+    stored = spark.table(table)
+    write_version(spark, table, merge_family(stored, _updates(stored, loadable_records(lines, WRITE_ORDER), family), family))
     return spark.read.parquet(side_path)
 
 

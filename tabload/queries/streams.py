@@ -8,6 +8,9 @@ from tabload.operators import keyed
 from tabload.queries.common import keyed_table
 from tabload.streaming import ingest
 
+#: Micro-batches whose updates share one rewrite of the table.
+MERGE_EVERY = 20
+
 
 def _flat(spark: SparkSession, name: str) -> DataFrame:
     spark.catalog.refreshTable(name)
@@ -20,9 +23,10 @@ def stream_ingest_traffic_lines(spark: SparkSession, root: str) -> DataFrame:
     name, folder = keyed_table(spark, root, "stream_lines")
     source = ingest.line_stream(spark, root, glob="log_lines.parquet")
     query = ingest.start_line_ingest(
-        spark, source, name, f"{folder}/checkpoint", f"{folder}/quarantine", available_now=True
+        spark, source, name, f"{folder}/checkpoint", f"{folder}/quarantine", available_now=True, merge_every=MERGE_EVERY
     )
     query.awaitTermination()
+    ingest.merge_updates(spark, name)
     return _flat(spark, name)
 
 
@@ -31,7 +35,8 @@ def stream_ingest_traffic_files(spark: SparkSession, root: str) -> DataFrame:
     name, folder = keyed_table(spark, root, "stream_files")
     source = ingest.file_row_stream(spark, root, glob="log_files.parquet")
     query = ingest.start_file_ingest(
-        spark, source, name, f"{folder}/checkpoint", f"{folder}/quarantine", available_now=True
+        spark, source, name, f"{folder}/checkpoint", f"{folder}/quarantine", available_now=True, merge_every=MERGE_EVERY
     )
     query.awaitTermination()
+    ingest.merge_updates(spark, name)
     return _flat(spark, name)

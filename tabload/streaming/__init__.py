@@ -7,6 +7,7 @@ from tabload.streaming.ingest import (
     file_row_stream,
     landing_file_stream,
     line_stream,
+    merge_updates,
     start_file_ingest,
     start_line_ingest,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "file_row_stream",
     "landing_file_stream",
     "line_stream",
+    "merge_updates",
     "start_file_ingest",
     "start_line_ingest",
 ]

@@ -4,10 +4,12 @@ import gzip
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabload.operators.keyed import flatten_table
 from tabload.plans import catalog
+from tabload.plans.ingest import ingest_log
 from tabload.streaming import ingest
 
 LINES = "load_no int, file_path string, line_no long, line string"
@@ -171,3 +173,43 @@ def test_landing_folder_stream_with_restart(spark, folder):
     got = {r[0]: r[1] for r in flat(spark, name)}
     assert got == {"k": "b", "j": "a"}
     assert spark.read.parquet(q).count() == 1
+
+
+def test_late_stream_record_loses_to_a_batch_load(spark, folder):
+    name = "stream_and_batch"
+    catalog.create_table_if_absent(spark, name, f"{folder}/t")
+    sink = ingest.KeyedTableSink(spark, name, f"{folder}/q", ingest.LINE_POSITION)
+    sink(spark.createDataFrame([(2, "/a", 1, rec("k", "streamed"))], LINES), 0)
+    ingest_log(spark, spark.createDataFrame([(3, "/a", 1, rec("k", "batch")), (3, "/a", 2, rec("new", "batch"))], LINES), name)
+    sink(spark.createDataFrame([(1, "/a", 1, rec("k", "late")), (1, "/a", 2, rec("new", "late"))], LINES), 1)
+    assert [r[:2] for r in flat(spark, name)] == [("k", "batch"), ("new", "batch")]
+    sink(spark.createDataFrame([(4, "/a", 1, rec("k", "newest"))], LINES), 2)
+    assert [r[:2] for r in flat(spark, name)] == [("k", "newest"), ("new", "batch")]
+
+
+def test_streams_share_a_quarantine_folder_and_one_rewrite(spark, folder):
+    name = "stream_twice"
+    catalog.create_table_if_absent(spark, name, f"{folder}/t")
+    ingest.merge_updates(spark, name)  # nothing has been streamed yet
+    before = catalog.table_location(spark, name)
+    landing = f"{folder}/landing"
+    os.makedirs(landing)
+    for i in range(2):
+        land(spark, [(i, "/a", 1, rec(f"k{i}", "x")), (i, "/a", 2, f"short {i}")], LINES, landing, f"part-{i}")
+    for checkpoint in ("one", "two"):
+        src = spark.readStream.schema(ingest.LOG_LINES_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(landing)
+        ingest.start_line_ingest(spark, src, name, f"{folder}/{checkpoint}", f"{folder}/q", available_now=True, merge_every=10).awaitTermination()
+    assert catalog.table_location(spark, name) == before
+    ingest.merge_updates(spark, name)
+    after = catalog.table_location(spark, name)
+    assert [r[0] for r in flat(spark, name)] == ["k0", "k1"]
+    ingest.merge_updates(spark, name)
+    assert catalog.table_location(spark, name) == after
+    assert sorted(r["line"] for r in spark.read.parquet(f"{folder}/q").collect()) == ["short 0", "short 0", "short 1", "short 1"]
+
+
+def test_a_table_takes_one_kind_of_position(spark, folder):
+    catalog.create_table_if_absent(spark, "stream_kinds", f"{folder}/t")
+    ingest.KeyedTableSink(spark, "stream_kinds", f"{folder}/q", ingest.LINE_POSITION)
+    with pytest.raises(ValueError, match="cannot write to it"):
+        ingest.KeyedTableSink(spark, "stream_kinds", f"{folder}/q", ingest.FILE_POSITION)
