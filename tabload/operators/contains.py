@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Up to this many needles are broadcast and tested against every row; beyond
 # it rows and needles are joined on shared character n-grams instead.
-MAX_BROADCAST_NEEDLES = 10_000
+MAX_BROADCAST_NEEDLES = 64
 
 # Length of the n-grams used to pair rows with candidate needles.
 GRAM = 3
@@ -39,7 +39,7 @@ def contains_any(rows: DataFrame, needles: DataFrame, column: str,
     return rows.join(nd, cond, "inner").select(nd[needle_id], *[rows[c] for c in rows.columns])
 
 
-def _grams(value: Column, size: int) -> Column:
+def _grams(value: Column, size: int | Column) -> Column:
     """Distinct substrings of ``size`` code points of ``value`` (empty if shorter)."""
     starts = F.sequence(F.lit(1), F.greatest(F.length(value) - F.lit(size - 1), F.lit(1)))
     grams = F.transform(starts, lambda i: F.substring(value, i, size))
@@ -59,14 +59,14 @@ def contains_by_grams(rows: DataFrame, needles: DataFrame, column: str,
                       needle: str = "needle", needle_id: str = "watch_id", gram: int = GRAM) -> DataFrame:
     """Substring matching for needle lists too long to broadcast.
 
-    A row can only contain a needle if it contains the needle's first
+    A row can only contain a needle if it contains all of the needle's n-grams of
     ``min(len(needle), gram)`` characters.  Each row is expanded into its
-    distinct n-grams of lengths 1 to ``gram``, equi-joined with the needles on
-    that leading n-gram, and every candidate pair is then checked with
+    distinct n-grams of lengths 1 to ``gram`` and equi-joined with the needles on
+    the n-gram that the fewest needles share, so needles with a common beginning
+    such as ``www`` are told apart.  Every candidate pair is then checked with
     ``contains``.  The join is a shuffle on the n-gram, which Spark's adaptive
-    skew handling splits when one n-gram is very common; no pair of a row
-    with a needle it cannot match is ever formed.  Empty needles match every
-    non-null row.
+    skew handling splits when one n-gram is very common.  Empty needles match
+    every non-null row.
     """
     cols = rows.columns
     value = F.col(column)
@@ -75,8 +75,12 @@ def contains_by_grams(rows: DataFrame, needles: DataFrame, column: str,
         F.col(needle).alias("_needle"),
         F.least(F.length(needle), F.lit(gram)).alias("_size"),
     )
-    keyed = tagged.where(F.col("_size").isNotNull()).select(
-        "_nid", "_needle", "_size", F.substring("_needle", 1, gram).alias("_gram")
+    texts = tagged.where("_size > 0").select("_needle", "_size").distinct()
+    grams = texts.select("_needle", "_size", F.explode(_grams(F.col("_needle"), F.col("_size"))).alias("_gram"))
+    shared = grams.groupBy("_size", "_gram").agg(F.count("*").alias("_n"))
+    rarest = grams.join(shared, ["_size", "_gram"]).groupBy("_needle").agg(F.min(F.struct("_n", "_gram")).alias("_rarest"))
+    keyed = tagged.where(F.col("_size").isNotNull()).join(rarest, "_needle", "left").select(
+        "_nid", "_needle", "_size", F.coalesce("_rarest._gram", F.lit("")).alias("_gram")
     )
     sized = [_sized_grams(value, g) for g in range(1, gram + 1)]
     if not tagged.where(F.col("_size") == 0).isEmpty():

@@ -17,13 +17,10 @@ from tabload.operators.keyed import KEY
 from tabload.operators.materialize import materialize
 
 # Up to this many ranges are applied as literal predicates, which reach the
-# Parquet reader and skip row groups of a key-ordered table.
+# Parquet reader and skip row groups of a key-ordered table; beyond it rows and
+# ranges meet in an equi-join on key buckets.
 MAX_LITERAL_RANGES = 64
 
-# Up to this many ranges are broadcast and tested against every row; beyond
-# it rows and ranges meet in an equi-join on key buckets.
-MAX_BROADCAST_RANGES = 100_000
-
 # Buckets of the table's key space used by that join.
 KEY_BUCKETS = 1024
 
@@ -50,14 +47,12 @@ def _literal_condition(key: Column, start, stop) -> Column | None:
     return cond
 
 
-def scan_key_ranges(table: DataFrame, ranges: DataFrame, max_literal: int = MAX_LITERAL_RANGES,
-                    max_broadcast: int = MAX_BROADCAST_RANGES) -> DataFrame:
+def scan_key_ranges(table: DataFrame, ranges: DataFrame, max_literal: int = MAX_LITERAL_RANGES) -> DataFrame:
     """Rows of ``table`` in each range of ``ranges`` (range_id, start_key, stop_key).
 
     Output: ``range_id`` then the table's columns, one row per (range, row),
     sorted by range and row key.  Few ranges become literal predicates that
-    Spark pushes into the scan; up to ``max_broadcast`` ranges are broadcast;
-    more are matched by :func:`_bucketed_range_join`.
+    Spark pushes into the scan; more are matched by :func:`_bucketed_range_join`.
     """
     key = F.col(KEY)
     rows = collect_if_small(ranges.select("range_id", "start_key", "stop_key"), max_literal)
@@ -74,15 +69,7 @@ def scan_key_ranges(table: DataFrame, ranges: DataFrame, max_literal: int = MAX_
             F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("range_id"), *table.columns
         )
         return tagged.orderBy("range_id", KEY)
-    n = ranges.limit(max_broadcast + 1).count()
-    if n > max_broadcast:
-        return _bucketed_range_join(table, ranges).orderBy("range_id", KEY)
-    rng = F.broadcast(ranges)
-    cond = _range_condition(table[KEY], rng["start_key"], rng["stop_key"])
-    joined = table.join(rng, cond, "inner")
-    return joined.select(rng["range_id"].cast("bigint").alias("range_id"), *[table[c] for c in table.columns]).orderBy(
-        "range_id", KEY
-    )
+    return _bucketed_range_join(table, ranges).orderBy("range_id", KEY)
 
 
 def bucket_of(key: Column, bounds: list[str]) -> Column:

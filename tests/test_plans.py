@@ -1,6 +1,7 @@
 """Physical plan checks: work stays in the JVM, filters reach the scan, no single-task shuffles."""
 
 from tabload.functions.fields import CELL_QUALIFIERS
+from tabload.operators.contains import contains_any
 from tabload.operators.keyed import merge_family
 from tabload.operators.loads import accepted_records, good_load_lines, latest_cells
 from tabload.operators.ranges import scan_key_ranges
@@ -40,3 +41,16 @@ def test_dedup_combines_before_the_shuffle(spark, data_dir):
     assert "partial_max" in plan
     assert "ReadSchema: struct<load_no:int,file_path:string,line_no:bigint,line:string>" in plan
     assert len(CELL_QUALIFIERS) == 6
+
+
+def test_a_thousand_needles_and_ranges_need_no_nested_loop(spark):
+    hosts = spark.range(3000).selectExpr("concat('www.', hex(id * 7919 % 100003), '.example') AS host")
+    needles = spark.range(1000).selectExpr("id AS watch_id", "concat('www.', hex(id * 7919 % 100003), '.') AS needle")
+    found = contains_any(hosts, needles, "host")
+    assert "NestedLoop" not in plan_of(found)
+    assert found.count() == 1000 and found.where("host <> concat('www.', hex(watch_id * 7919 % 100003), '.example')").isEmpty()
+    table = spark.range(3000).selectExpr("lpad(id, 5, '0') AS row_key", "id AS n")
+    ranges = spark.range(1000).selectExpr("id AS range_id", "lpad(id * 2, 5, '0') AS start_key", "lpad(id * 2 + 2, 5, '0') AS stop_key")
+    scanned = scan_key_ranges(table, ranges)
+    assert "NestedLoop" not in plan_of(scanned)
+    assert [(r.range_id, r.n) for r in scanned.collect()] == [(n // 2, n) for n in range(2000)]

@@ -63,7 +63,7 @@ def test_scan_ranges_bucket_path(spark):
     ranges += [(900, keys[5], keys[5]), (901, "zzz", "zzz"), (902, None, None), (903, keys[9], keys[2])]
     table = spark.createDataFrame([(k, len(k)) for k in keys], "row_key string, n int")
     rdf = spark.createDataFrame(ranges, "range_id long, start_key string, stop_key string")
-    got = [(r["range_id"], r["row_key"]) for r in scan_key_ranges(table, rdf, max_literal=0, max_broadcast=0).collect()]
+    got = [(r["range_id"], r["row_key"]) for r in scan_key_ranges(table, rdf, max_literal=0).collect()]
     assert got == brute_scan(keys, ranges)
 
 
