@@ -70,6 +70,23 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2].split() == made_up(22, 30) + made_up(42, 30)
 
 
+def test_passages_of_frequent_lines_are_found_between_later_documents(spark):
+    lines = [made_up(70 + i, 18) for i in range(3)]
+    # Each line also stands alone in earlier documents, so most smallest hashes lead there.
+    texts = [(i, " ".join(made_up(400 + i, 60) + lines[i % 3] + made_up(430 + i, 60))) for i in range(9)]
+    texts += [(i, " ".join(made_up(460 + i, 30) + sum(lines, []) + made_up(490 + i, 30))) for i in (20, 21)]
+    # The second document holds the start of a passage, and only later the whole of it.
+    shared = made_up(80, 50)
+    texts += [(30, " ".join(shared[:49] + made_up(81, 60) + shared[1:] + made_up(82, 60) + shared)), (31, " ".join(made_up(83, 9) + shared))]
+    # Many passages, so that none is found by luck.
+    for k in range(40):
+        lines = [made_up(1000 + 3 * k + i, 18) for i in range(3)]
+        texts += [(100 + 10 * k + i, " ".join(made_up(2000 + 10 * k + i, 40) + lines[i] + made_up(3000 + 10 * k + i, 40))) for i in range(3)]
+        texts += [(100 + 10 * k + i, " ".join(sum(lines, []) + made_up(4000 + 10 * k + i, 20))) for i in (5, 6)]
+    found = {tuple(r) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(21, 30, 54, 20), (31, 9, 50, 30)} | {(106 + 10 * k, 0, 54, 105 + 10 * k) for k in range(40)}
+
+
 def test_licenses(spark):
     # Misspelt on purpose.
     texts = [(1, "Code: Apache\nLicense, version 2. MIT license"), (2, "gnu generl public licens"), (3, "apache"), (4, "license mit"), *odd_texts()]
