@@ -87,6 +87,22 @@ def test_passages_of_frequent_lines_are_found_between_later_documents(spark):
     assert found == {(21, 30, 54, 20), (31, 9, 50, 30)} | {(106 + 10 * k, 0, 54, 105 + 10 * k) for k in range(40)}
 
 
+def test_text_between_repeated_passages_is_kept(spark):
+    one, own, two = made_up(90, 404), made_up(91, 86), made_up(92, 50)
+    near = [*one[:100], "changed", *one[101:]]
+    docs = documents(spark, [(1, " ".join(one + two)), (2, " ".join(one + own + two)), (3, " ".join(near))])
+    found = passages.repeated_passages(docs)
+    assert {tuple(r) for r in found.collect()} == {(2, 0, 404, 1), (2, 490, 50, 1), (3, 0, 404, 1)}
+    assert {r.doc_id: r.text.split() for r in passages.remove_passages(docs, found).collect()} == {1: one + two, 2: own}
+
+
+def test_shared_runs_need_similarity_on_both_sides():
+    a, b, c = (np.arange(i, i + 60) for i in (0, 1000, 2000))
+    assert passages.shared_runs(np.concatenate([a[:20], c[:5], a[25:46]]), a[:46], 46, 80) == [(0, 46)]
+    assert passages.shared_runs(np.concatenate([a, b]), np.concatenate([b, c, a]), 46, 80) == [(0, 60), (60, 120)]
+    assert passages.shared_runs(a[:50], np.concatenate([a[:25], c, a[25:50]]), 46, 80) == []
+
+
 def test_licenses(spark):
     # Misspelt on purpose.
     texts = [(1, "Code: Apache\nLicense, version 2. MIT license"), (2, "gnu generl public licens"), (3, "apache"), (4, "license mit"), *odd_texts()]
