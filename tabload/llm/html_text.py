@@ -68,6 +68,18 @@ def _stream(page: str) -> Iterator[tuple[str, str]]:
         yield SLOT, block
 
 
+def _balanced(group: list[str]) -> bool:
+    """Whether the group closes just the elements that it opens."""
+    path: list[str] = []
+    for tag in group:
+        if tag.startswith("/"):
+            if not path or path.pop() != tag[1:]:
+                return False
+        elif tag != SLOT and tag.removesuffix(".aside") not in OPEN_ENDED:
+            path.append(tag.removesuffix(".aside"))
+    return not path
+
+
 def fold(page: str) -> tuple[list[str], list[tuple[int, str]]]:
     """The page's stream with repeated groups folded, and its blocks with their slot in it."""
     tags: list[str] = []
@@ -79,7 +91,7 @@ def fold(page: str) -> tuple[list[str], list[tuple[int, str]]]:
         if tag == SLOT:
             blocks.append(text)
         for size in range(1, min(GROUP, len(tags) // 2) + 1):
-            if tags[-size:] == tags[-2 * size : -size]:
+            if tags[-size:] == tags[-2 * size : -size] and _balanced(tags[-size:]):
                 for first, again in zip(held[-2 * size : -size], held[-size:], strict=True):
                     first += again
                 del tags[-size:], held[-size:]

@@ -180,6 +180,15 @@ def test_benchmark_passages(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(1, 2, 1), (2, 3, 33)}
 
 
+def test_article_after_nested_blocks(spark):
+    pages = [
+        "<div class='sidebar'><div>Links</div></div><article><p>Story</p></article>",
+        "<div><div><div class='menu'><div><div>Links</div></div></div></div></div><div><div><p>Story</div></div>",
+    ]
+    rows = [(i, f"http://{i}/", page) for i, page in enumerate(pages)]
+    assert [r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()] == ["Story"] * 2
+
+
 def test_article_text(spark):
     page = "<html><head><title>T</title></head><body><nav><ul><li><a href='/'>Home</a></ul></nav><article><h1>One &amp; two</h1>{}</article><div class='comments'>No</div></body></html>"
     pages = [(1, "http://a/1", page.format("<p>Some <b>bold</b>\n text.<p>More")), (2, "http://a/2", page.format("<script>x='<p>'</script><p>Only")), (3, None, None), (4, "http://b/", "<p>Loose &lt;text"), (5, "http://a/3", "")]
