@@ -101,17 +101,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     every = _with_shingles(docs, "shingles", step).select("doc_id", F.posexplode_outer("shingles").alias("pos", "shingle"))
     every = every.withColumn("pos", F.col("pos") * step)
     shared = tables.save(every.join(known, "shingle", "left_semi"))
-    starts = shared.join(places, "shingle").select("doc_id", (F.col("pos") - F.col("at")).alias("start"), "n").where("start >= 0")
+    starts = shared.join(places, "shingle").select("doc_id", (F.col("pos") - F.col("at")).alias("start"), "n")
     starts = tables.save(starts.groupBy("doc_id", "n").agg(F.collect_set("start").alias("starts")))
     whole = tables.save(_with_shingles(docs.join(starts.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles"))
-    each = whole.join(starts, "doc_id").select("doc_id", "n", F.explode("starts").alias("start"), "shingles").where("start + n <= size(shingles)")
-    windows = each.select("doc_id", "n", "start", F.expr("slice(shingles, start + 1, n)").alias("part"))
+    each = whole.join(starts, "doc_id").select("doc_id", "n", F.explode("starts").alias("start"), "shingles")
+    # An item may lack words where the text begins or ends, so windows are cut there.
+    each = each.withColumn("end", F.least(F.col("start") + F.col("n"), F.size("shingles"))).withColumn("start", F.greatest("start", F.lit(0)))
+    each = each.where(F.col("end") - F.col("start") >= similarity * F.col("n"))
+    windows = each.select("doc_id", "n", "start", "end", F.expr("slice(shingles, start + 1, end - start)").alias("part"))
     windows = tables.save(windows.withColumn("print", _fingerprint("part")))
 
-    blocks = windows.select("doc_id", "n", "start", "print", F.posexplode(_blocks("print")).alias("block", "value"))
+    blocks = windows.select("doc_id", "n", "start", "end", "print", F.posexplode(_blocks("print")).alias("block", "value"))
     item_blocks = items.select("item_id", "item_print", F.size("item").alias("n"), F.posexplode(_blocks("item_print")).alias("block", "value"))
     close = blocks.join(item_blocks, ["n", "block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    close = tables.save(close.select("doc_id", "n", "start", "item_id").distinct())
-    scored = close.join(windows, ["doc_id", "n", "start"]).join(items, "item_id").withColumn("similarity", _similarity("part", "item")).where(F.col("similarity") >= similarity)
-    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("best"))
+    close = tables.save(close.select("doc_id", "n", "start", "end", "item_id").distinct())
+    scored = close.join(windows, ["doc_id", "n", "start", "end"]).join(items, "item_id").withColumn("similarity", _similarity("part", "item")).where(F.col("similarity") >= similarity)
+    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), F.size("part").alias("n"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.back")).cast("long").alias("first_word"), (F.col("best.n") + SHINGLE - 1).cast("long").alias("n_words"), "best.similarity")

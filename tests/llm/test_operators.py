@@ -180,6 +180,13 @@ def test_benchmark_passages(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(1, 2, 1), (2, 3, 33)}
 
 
+def test_benchmark_items_with_a_word_left_out_at_the_edge_of_a_text(spark):
+    item, other = made_up(310, 50), made_up(311, 40)
+    texts = [(1, item[1:] + other), (2, other + item[:-1]), (3, item[1:]), (4, item[:-1]), (5, item[:20] + item[21:]), (6, item[:30])]
+    got = decontaminate.find_benchmark_passages(documents(spark, [(i, " ".join(t)) for i, t in texts]), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in got} == {(1, 0, 49), (2, 40, 49), (3, 0, 49), (4, 0, 49), (5, 0, 49)}
+
+
 def test_article_after_nested_blocks(spark):
     pages = [
         "<div class='sidebar'><div>Links</div></div><article><p>Story</p></article>",
