@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabload.llm.centroids import cluster_vectors
 from tabload.llm.decontaminate import find_benchmark_passages
 from tabload.llm.html_text import extract_main_text
 from tabload.llm.language import identify_languages, learn_languages
@@ -17,7 +18,9 @@ from tabload.llm.ngram_join import similar_documents
 from tabload.llm.passages import repeated_passages
 from tabload.llm.pieces import decode_texts, encode_texts, load_transducer
 from tabload.llm.quality import learn_quality, score_quality
+from tabload.llm.top_products import largest_products
 from tabload.llm.url_filter import judge_urls
+from tabload.llm.vector_codes import compress_vectors
 from tabload.llm.vector_dedup import similar_vectors
 from tabload.sources.tables import read_input
 
@@ -87,3 +90,19 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_input(spark, folder, "pages"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook numbers, with what the code loses."""
+    return compress_vectors(read_input(spark, folder, "embeddings"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner products."""
+    vectors = read_input(spark, folder, "embeddings")
+    return largest_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the nearest of 40 centroids."""
+    return cluster_vectors(read_input(spark, folder, "embeddings"))
