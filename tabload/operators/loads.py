@@ -12,6 +12,9 @@ pass instead of one pass per load.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,7 +29,8 @@ from tabload.functions.fields import (
 )
 from tabload.operators.bounded import broadcast_if_small, collect_if_small
 from tabload.operators.keyed import KEY, POSITION_COLUMN, WRITE_FAMILY, last_written, pack_family
-from tabload.operators.records import loadable_records
+from tabload.operators.materialize import materialize
+from tabload.operators.records import loadable_records, traffic_records
 
 WRITE_ORDER = ("load_no", "file_path", "line_no")
 
@@ -238,3 +242,41 @@ def cell_versions(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY
         (~F.col("value").eqNullSafe(F.col("replaced_with"))).alias("changed"),
         F.col("versions_back").cast("int").alias("versions_back"),
     )
+
+
+def failed_load_gaps(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY) -> DataFrame:
+    """What ``table`` holds for each key that a failed load of ``lines`` carried.
+
+    One row per failed load and key among its well-formed lines: ``load_no``,
+    ``row_key``, ``state`` and the table's cells. The state compares them with the load's
+    last record for the key: ``missing`` (no row), ``same`` or ``different``.
+    """
+    failed = load_status(lines).where("status = 'failed'").select("load_no")
+    records = accepted_records(lines.join(broadcast_if_small(failed), "load_no", "left_semi"))
+    lost = last_written(records, ["time", "load_no"], ["file_path", "line_no"], CELL_QUALIFIERS)
+    lost = lost.select(F.col("time").alias(KEY), "load_no", F.struct(*CELL_QUALIFIERS).alias("_lost"))
+    found = lost.join(table.select(KEY, family, F.lit(True).alias("_found")), KEY, "left")
+    same = F.lit(True)
+    for q in CELL_QUALIFIERS:
+        same = same & F.col(f"_lost.{q}").eqNullSafe(F.col(f"{family}.{q}"))
+    state = F.when(F.col("_found").isNull(), "missing").when(same, "same").otherwise("different")
+    return found.select("load_no", KEY, state.alias("state"), *[F.col(f"{family}.{q}") for q in CELL_QUALIFIERS])
+
+
+def hot_keys(lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """Per load and record field, the values held by at least ``share`` of the load's records.
+
+    Returns ``load_no``, ``key_field``, ``row_key``, ``n_records`` and ``share``. A sketch
+    of bounded size per load and field names the candidates, far more than can reach the
+    share, so none is missed; only they are then counted, exactly. Neither step moves a
+    row per record.
+    """
+    records = traffic_records(lines, keep=("load_no",))
+    candidates = math.ceil(2 / share)
+    sketches = [F.expr(f"approx_top_k({f}, {candidates}, {64 * candidates})").alias(f) for f in RECORD_FIELDS]
+    tops = materialize(records.groupBy("load_no").agg(F.count("*").alias("n"), *sketches))
+    likely = [tops.select("load_no", "n", F.lit(f).alias("key_field"), F.explode(F.transform(f, lambda x: x["item"])).alias(KEY)) for f in RECORD_FIELDS]
+    fields = F.explode(F.array(*[F.struct(F.lit(f).alias("key_field"), F.col(f).alias(KEY)) for f in RECORD_FIELDS])).alias("f")
+    met = records.select("load_no", fields).select("load_no", "f.*").join(broadcast_if_small(reduce(DataFrame.unionByName, likely)), ["load_no", "key_field", KEY])
+    counts = met.groupBy("load_no", "key_field", KEY).agg(F.count("*").alias("n_records"), F.first("n").alias("n"))
+    return counts.where(F.col("n_records") >= F.col("n") * share).select("load_no", "key_field", KEY, "n_records", (F.col("n_records") / F.col("n")).alias("share"))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabload.functions.fields import CELL_QUALIFIERS
-from tabload.operators import contains, keyed, loads, records
+from tabload.operators import contains, keyed, loads, records, usage
 from tabload.sources.files import file_lines
-from tabload.operators.usage import daily_usage
 from tabload.sources.tables import read_input, read_log_files, read_log_lines
 
 
@@ -34,7 +33,22 @@ def report_short_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_user_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Upload and download totals of each subscriber per day, repeated deliveries counted once."""
-    return daily_usage(read_log_lines(spark, root))
+    return usage.daily_usage(read_log_lines(spark, root))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each subscriber, separated by pauses of more than half an hour."""
+    return usage.user_sessions(read_log_lines(spark, root))
+
+
+def top_hosts_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hosts that reach the most subscribers of each service provider."""
+    return usage.top_hosts(read_log_lines(spark, root))
+
+
+def hot_row_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per load and field, the values that at least 1% of the records share and that would make a poor row key."""
+    return loads.hot_keys(read_log_lines(spark, root))
 
 
 def parse_traffic_records(spark: SparkSession, root: str) -> DataFrame:

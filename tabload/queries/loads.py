@@ -83,6 +83,12 @@ def cell_version_history(spark: SparkSession, root: str) -> DataFrame:
     return loads.cell_versions(read_log_lines(spark, root), read_input(spark, root, "keyed_rows"))
 
 
+def failed_load_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """For each key that a failed load carried: whether the loaded table lacks it, or holds the same or other cells."""
+    lines = read_log_lines(spark, root)
+    return loads.failed_load_gaps(lines, ingest.merged_with_loads(read_input(spark, root, "keyed_rows"), lines))
+
+
 def load_log_folders(spark: SparkSession, root: str) -> DataFrame:
     """Load folders of raw log files into the tables that ``load_runs`` names; a refused run changes nothing."""
     db, folder = run_database(spark, "folders")

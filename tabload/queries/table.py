@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabload.operators import keyed, ranges
+from tabload.operators import keyed, ranges, spread
 from tabload.plans import catalog
 from tabload.queries.common import keyed_table, run_database
 from tabload.sources.tables import input_path, read_input
@@ -72,3 +72,11 @@ def order_by_row_key(spark: SparkSession, root: str) -> DataFrame:
     """Every stored row key with its 0-based position in unsigned byte order."""
     ranked, _ = ranges.ranked_keys(read_input(spark, root, "keyed_rows").select(keyed.KEY))
     return ranked.select(keyed.KEY, F.col("rank").alias("key_rank"))
+
+
+def spread_row_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table under keys with a hash prefix, written in the order of those keys."""
+    stored = read_input(spark, root, "keyed_rows")
+    path = f"{catalog.run_folder(spark, 'spread')}/rows"
+    spread.spread_rows(keyed.flatten_table(stored, keyed.families_of(stored))).write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,6 +7,8 @@ import pytest
 from tabload.operators.contains import contains_by_grams
 from tabload.operators.keyed import merge_family
 from tabload.operators.loads import approx_keys_per_load
+from tabload.operators import usage
+from tabload.operators.loads import hot_keys
 from tabload.operators.usage import daily_usage
 from tabload.plans import catalog
 from tabload.plans.ingest import ingest_log
@@ -54,3 +56,35 @@ def test_many_empty_needles(spark):
     rows = spark.createDataFrame([("abc",), ("",), (None,)], "host string")
     needles = spark.range(10_002).selectExpr("id AS watch_id", "IF(id = 0, 'bc', '') AS needle")
     assert contains_by_grams(rows, needles, "host").count() == 2 * 10_001 + 1
+
+
+def records(spark, rows):
+    """Log lines of load 1 from (time, user, host, provider, upload)."""
+    texts = ["\t".join([t, u, "192.0.2.1", h, p, up, "x"]) for t, u, h, p, up in rows]
+    return spark.createDataFrame([(1, "/l", i, line) for i, line in enumerate([*texts, "short"])], "load_no int, file_path string, line_no long, line string")
+
+
+def test_sessions_end_after_a_longer_pause(spark):
+    rows = [("2026-03-04 10:00:00", "u", "h", "p", "5"), ("2026-03-04T10:30:00.9", "u", "h", "p", "7"), ("2026-03-04 11:00:01", "u", "h", "p", "1"),
+            ("2026-03-04 10:00:00", "u", "h", "p", "5"), ("2026-03-04 10:00:00", "u", "h", "p", "n/a"), ("1772589600999", "v", "h", "p", "1"),
+            ("2026-02-30 10:00:00", "u", "h", "p", "1"), ("2026-03-04", "u", "h", "p", "1"), ("2026-03-04 25:00:00", "u", "h", "p", "1")]
+    got = sorted((r.userID, str(r.session_start), str(r.session_end), r.n_records, int(r.upload_total)) for r in usage.user_sessions(records(spark, rows)).collect())
+    assert got == [
+        ("u", "2026-03-04 10:00:00", "2026-03-04 10:30:00", 3, 12),
+        ("u", "2026-03-04 11:00:01", "2026-03-04 11:00:01", 1, 1),
+        ("v", "2026-03-04 10:00:00", "2026-03-04 10:00:00", 1, 1),
+    ]
+
+
+def test_hosts_are_ranked_by_distinct_users(spark):
+    rows = [("t", "u1", "B.example", " p ", "1"), ("t", "u1", "b.example", "p", "1"), ("t", "u2", "a.example", "p", "1"), ("t", "u3", "c.example", "p", "1"),
+            ("t", "u4", "C.example", "p", "1"), ("t", "", "d.example", "p", "1"), ("t", "", "", "", "1")]
+    got = sorted(map(tuple, usage.top_hosts(records(spark, rows), 3).collect()))
+    assert got == [("", 1, "", 0), ("p", 1, "c.example", 2), ("p", 2, "a.example", 1), ("p", 3, "b.example", 1)]
+
+
+def test_values_at_the_asked_share_are_hot(spark):
+    rows = [(str(i), "busy" if i < 10 else f"u{i}", "h" if i % 2 else "H", "", "1") for i in range(1000)]
+    got = {(r.key_field, r.row_key): (r.n_records, r.share) for r in hot_keys(records(spark, rows)).collect()}
+    assert got == {("userID", "busy"): (10, 0.01), ("hostName", "h"): (500, 0.5), ("hostName", "H"): (500, 0.5), ("serverIP", "192.0.2.1"): (1000, 1),
+                   ("spName", ""): (1000, 1), ("uploadTraffic", "1"): (1000, 1), ("downloadTraffic", "x"): (1000, 1)}
