@@ -13,7 +13,7 @@ from tabload.llm.decontaminate import find_benchmark_passages
 from tabload.llm.language import UNKNOWN, identify_languages, learn_languages
 from tabload.llm.ngram_join import similar_documents
 from tabload.llm.passages import remove_passages, repeated_passages
-from tabload.llm.pieces import decode_texts, encode_texts, load_transducer
+from tabload.llm.pieces import encode_texts, load_transducer
 from tabload.llm.storage import SharedTables
 from tabload.sources.tables import read_input
 
@@ -43,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode each text as piece ids, with the text that they spell."""
-    transducer = load_transducer()
-    return decode_texts(encode_texts(docs, transducer), transducer)
+    return encode_texts(docs, load_transducer(), spelt=True)
 
 
 STAGES = [

@@ -16,7 +16,7 @@ from tabload.llm.language import identify_languages, learn_languages
 from tabload.llm.licenses import scan_licenses
 from tabload.llm.ngram_join import similar_documents
 from tabload.llm.passages import repeated_passages
-from tabload.llm.pieces import decode_texts, encode_texts, load_transducer
+from tabload.llm.pieces import encode_texts, load_transducer
 from tabload.llm.quality import learn_quality, score_quality
 from tabload.llm.top_products import largest_products
 from tabload.llm.url_filter import judge_urls
@@ -60,8 +60,7 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as piece ids, and the text that they spell."""
-    transducer = load_transducer()
-    return decode_texts(encode_texts(read_input(spark, folder, "documents"), transducer), transducer)
+    return encode_texts(read_input(spark, folder, "documents"), load_transducer(), spelt=True)
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,6 +129,25 @@ def test_pieces_equal_the_library_and_round_trip(spark):
     texts = [(i, t) for i, t in enumerate(["The cat  sat\n on 1234 mats.", "naïve 漢字 🙂 \x00", " " * 20 + "x", "aaaaaaaaaaaa", "<s>", " ".join(made_up(6, 500))])] + odd_texts()
     got = pieces.decode_texts(pieces.encode_texts(documents(spark, texts), transducer), transducer).collect()
     assert {r.doc_id: (r.pieces, r.text) for r in got} == {i: (library.encode(t or ""), t or "") for i, t in texts}
+    assert sorted(map(tuple, pieces.encode_texts(documents(spark, texts), transducer, spelt=True).collect()), key=str) == sorted(map(tuple, got), key=str)
+
+
+def test_long_and_unknown_words_go_the_same_way_as_others():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, transducer = sentencepiece.SentencePieceProcessor(model_file=path), pieces.load_transducer(path)
+    texts = ["".join(made_up(7, 60)), "a" * 300, "漢字" * 50, "x\ny\x00🙂\ud7ff", "", "\n", *made_up(8, 300)]
+    assert [x.tolist() for x in transducer.encode(texts)] == library.encode(texts)
+    assert [x.tolist() for x in transducer.encode(texts)] == library.encode(texts)
+
+
+def test_models_without_merge_rules_are_refused(monkeypatch):
+    class Unigram(sentencepiece.SentencePieceProcessor):
+        def get_score(self, i):
+            return -1.5
+
+    monkeypatch.setattr(sentencepiece, "SentencePieceProcessor", Unigram)
+    with pytest.raises(ValueError, match="merge rules"):
+        pieces.load_transducer()
 
 
 def test_url_rules_equal_a_plain_reading(spark):
