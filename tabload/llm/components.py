@@ -22,14 +22,17 @@ def connected_components(links: DataFrame, tables: SharedTables) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         near = tables.save(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("up")))
         step = tables.save(near.join(near.select(F.col("node").alias("up"), F.col("up").alias("top")), "up").select("node", "top"))
-        if labels is None:
-            labels = step.select("node", F.col("top").alias("component"))
+        old = labels
+        if old is None:
+            labels = tables.save(step.select("node", F.col("top").alias("component")))
         else:
-            moved = labels.join(step.select(F.col("node").alias("component"), "top"), "component", "left")
+            moved = old.join(step.select(F.col("node").alias("component"), "top"), "component", "left")
             labels = tables.save(moved.select("node", F.coalesce("top", "component").alias("component")))
+            tables.free(old)
         left = edges.join(step.select(F.col("node").alias("a"), F.col("top").alias("x")), "a").join(step.select(F.col("node").alias("b"), F.col("top").alias("y")), "b")
         rest = tables.save(left.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        tables.free(edges, near)
+        tables.free(edges, near, step)
         edges = rest
         if edges.isEmpty():
+            tables.free(edges)
             return labels

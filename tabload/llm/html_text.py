@@ -33,12 +33,15 @@ OPEN_ENDED = frozenset("p li dt dd td th tr option hr meta link input h1 h2 h3 h
 
 #: Elements and class or id names that hold anything but the article.
 ASIDE = frozenset("head title nav header footer aside form button select menu dialog".split())
-ASIDE_NAMES = re.compile(r"\b(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe)\b", re.I)
+ASIDE_NAMES = re.compile(r"(?<![\w-])(?!(?:has|is|no|not|with|without)[-_])(?:[^\W_]+[-_])*(ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?![^\W_])", re.I)
 
 #: Elements that mark the article where a host uses them.
 ARTICLE = ("article", "main")
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+#: Elements that hold the article, whatever their names say about the page.
+HOLDERS = (*ARTICLE, "body", "html")
+
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Longest group of tags and slots that is recognised as repeated.
@@ -48,22 +51,33 @@ GROUP = 12
 def _stream(page: str) -> Iterator[tuple[str, str]]:
     """Block tags as (tag, "") and blocks of text as (``SLOT``, text), in page order."""
     text, at = [], 0
+    inline: list[tuple[str, int | None]] = []  # open inline elements, and where the text of unwanted ones began
     for m in _TOKEN.finditer(page):
         text.append(page[at : m.start()])
         at = m.end()
         name = (m[3] or "").lower()
+        named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4] or ""))
+        aside = name not in HOLDERS and ASIDE_NAMES.search(named) is not None
         if not name or name in INLINE:
             text.append(" " if name == "br" else "")
+            if m[2] and name in [n for n, _ in inline]:
+                while inline:
+                    opened, since = inline.pop()
+                    if since is not None:
+                        del text[since:]
+                    if opened == name:
+                        break
+            elif name not in ("", "br", "img", "wbr") and not m[2]:
+                inline.append((name, len(text) if aside else None))
             continue
         if block := " ".join(html.unescape("".join(text)).split()):
             yield SLOT, block
-        text = []
+        text, inline = [], []
         if m[2]:
             if name not in OPEN_ENDED:
                 yield f"/{name}", ""
         else:
-            named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))
-            yield f"{name}.aside" if ASIDE_NAMES.search(named.replace("_", " ").replace("-", " ")) else name, ""
+            yield f"{name}.aside" if aside else name, ""
     if block := " ".join(html.unescape("".join(text) + page[at:]).split()):
         yield SLOT, block
 
@@ -129,7 +143,9 @@ def main_slots(stream: list[str], wrapper: list[tuple[str, bool]]) -> list[bool]
                 del path[len(names) - 1 - names[::-1].index(tag[1:]) :]
         elif tag != SLOT and tag.removesuffix(".aside") not in OPEN_ENDED:
             path.append(tag)
-        aside = any(p.endswith(".aside") or p in ASIDE for p in path)
+        # What encloses the article cannot be an aside of it.
+        inner = path[path.index(article) :] if article in path else path
+        aside = any(p.endswith(".aside") or p in ASIDE for p in inner)
         out.append(tag == SLOT and not aside and (article is None or article in path or article not in stream))
     return out
 

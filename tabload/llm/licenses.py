@@ -46,13 +46,15 @@ class _Notice:
         self.seeds = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def find(self, data: bytes) -> set[tuple[int, int, int]]:
-        """Start, end and errors of every match in ``data``."""
+        """Start, end and errors of every match in ``data``, none of which crosses a line end."""
         found = set()
         for offset, seed in self.seeds:
             at = data.find(seed)
             while at >= 0:
-                start = max(0, at - offset - self.errors)
-                if m := self.pattern.search(data, start, at - offset + len(self.text) + self.errors):
+                start, stop = max(0, at - offset - self.errors), at - offset + len(self.text) + self.errors
+                start = max(start, data.rfind(b"\n", start, at) + 1)
+                line_end = data.find(b"\n", at, stop)
+                if m := self.pattern.search(data, start, stop if line_end < 0 else line_end):
                     found.add((m.start(), m.end(), sum(m.fuzzy_counts)))
                 at = data.find(seed, at + 1)
         return found
@@ -96,7 +98,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
             words = Words(batch["text"], NOT_ALPHANUMERIC)
             places: dict[int, list[tuple[int, str]]] = {}
             for hashes, label in exact:
-                at = np.flatnonzero(words.hashes[: len(words.hashes) - len(hashes) + 1] == hashes[0])
+                at = np.flatnonzero(words.hashes[: max(len(words.hashes) - len(hashes) + 1, 0)] == hashes[0])
                 for k, h in enumerate(hashes[1:], 1):
                     at = at[words.hashes[at + k] == h]
                 doc = np.searchsorted(words.first, at, side="right") - 1

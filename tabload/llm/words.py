@@ -68,7 +68,8 @@ class Words:
         self.ends = np.flatnonzero(inside[:-1] & (edge[1:] | cut))
         self.first = np.searchsorted(self.starts, self.offsets)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(data * _powers_of(_BASE, len(data)), out=sums[1:])
+        # A byte counts at least 1, so that words ending in NUL differ from those without it.
+        np.cumsum((data + np.uint64(1)) * _powers_of(_BASE, len(data)), out=sums[1:])
         self.hashes = mix((sums[self.ends] - sums[self.starts]) * _powers_of(_INVERSE, len(data) + 1)[self.starts])
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:

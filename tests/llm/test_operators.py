@@ -112,6 +112,28 @@ def test_licenses(spark):
     assert all(got[i].labels == "" and got[i].score == 0 for i in (3, 4, 900, 901, 902, 903, 904))
 
 
+def test_licences_do_not_depend_on_the_rows_around_them(spark):
+    # Misspelt on purpose.
+    alone = licenses.scan_licenses(documents(spark, [(1, "GNU General")]).coalesce(1)).first()
+    assert (alone.labels, alone.n_words) == ("", 2)
+    texts = [(1, "ends in g"), (2, "nu general public license"), (3, "e"), (4, "gnu general public licens"), (5, "e")]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, texts).coalesce(1)).collect()}
+    assert got == {1: "", 2: "gpl", 3: "", 4: "gpl", 5: ""}
+
+
+def test_words_that_end_in_nul_are_words_of_their_own(spark):
+    texts = [(1, "a"), (2, "a\x00"), (3, "a\x00\x00"), (4, "A")]
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(documents(spark, texts), 3, 90).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 1}
+
+
+def test_passages_are_cut_from_documents_with_any_columns(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x", 5), (2, "e f", "y", 6), (3, None, None, 7)], "doc_id long, text string, spans string, `key` int")
+    cut = spark.createDataFrame([(1, 1, 2), (2, 0, 2)], "doc_id long, first_word long, n_words long")
+    got = passages.remove_passages(docs.withColumn("_id", docs.doc_id), cut).collect()
+    assert sorted(((r.doc_id, r.text and r.text.split(), r.spans, r["key"], r["_id"]) for r in got), key=str) == [(1, ["a", "d"], "x", 5, 1), (3, None, None, 7, 3)]
+
+
 def test_languages_and_mixed_spans(spark):
     north, south = made_up(4, 30), [w.replace("a", "u").replace("e", "w") + "zu" for w in made_up(5, 30)]
     rows = [(i, " ".join(np.random.default_rng(i).choice(words, 40)), lang) for i, (words, lang) in enumerate([(north, "nn"), (south, "ss")] * 10)]
@@ -215,6 +237,20 @@ def test_article_after_nested_blocks(spark):
     assert [r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()] == ["Story"] * 2
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post comments-open'><p>Story</article>", "Story"),
+    ("<body class='has-sidebar'><p>Story</p></body>", "Story"),
+    ("<div class='with-sidebar'><p>Story</p></div><div class='sidebar-left'>Links</div>", "Story"),
+    ("<div class='menu-page'><article>Story</article></div>", "Story"),
+    ("<article><p title=it's>One<p>It's two</article>", "One\nIt's two"),
+    ("<article><p title='a > b' data-x=\"<p>\">One</article>", "One"),
+    ("<article><p>One <span class='ad'>Buy <b>now</b></span>two<a class='share' href=/>Share</a> <span>three</span></article>", "One two three"),
+])
+def test_markup_and_names_do_not_hide_the_article(spark, page, text):
+    got = html_text.extract_main_text(spark.createDataFrame([(1, "http://a/", page)], "page_id long, url string, html string"))
+    assert [r.text for r in got.collect()] == [text]
+
+
 def test_article_text(spark):
     page = "<html><head><title>T</title></head><body><nav><ul><li><a href='/'>Home</a></ul></nav><article><h1>One &amp; two</h1>{}</article><div class='comments'>No</div></body></html>"
     pages = [(1, "http://a/1", page.format("<p>Some <b>bold</b>\n text.<p>More")), (2, "http://a/2", page.format("<script>x='<p>'</script><p>Only")), (3, None, None), (4, "http://b/", "<p>Loose &lt;text"), (5, "http://a/3", "")]
