@@ -130,17 +130,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
         ends = f"least({a}.n - {a}.at, {b}.n - {b}.at)"
         return F.expr(f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {100 + percent} * {ends} >= {percent} * ({a}.n + {b}.n)")
 
+    def split_grams(entries: DataFrame, read: list[DataFrame]) -> DataFrame:
+        """The entries of n-grams that several groups have; most have one, and only their hashes are moved to see that."""
+        split = tables.save(entries.groupBy("gram").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram"))
+        found = tables.save(entries.join(split, "gram", "left_semi").select("gram", "id", "n", "at", "group"))
+        tables.free(split, *read)
+        return found
+
     # One set of each n-gram, picked at random, is compared with the others. What that
     # joins needs no more comparisons, so close copies never meet all with all.
     links = None
     read: list[DataFrame] = []  # tables that the entries are read from
     entries = entries.withColumn("group", F.col("id"))
     for turn in range(STAR_TURNS):
+        entries = split_grams(entries, read)
         lead = F.min(F.struct(F.xxhash64("gram", "id", F.lit(turn)).alias("order"), "id", "n", "at", "group")).alias("lead")
-        shared = tables.save(entries.groupBy("gram").agg(lead, F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram", "lead"))
-        entries = tables.save(entries.join(shared, "gram").select("gram", "id", "n", "at", "group", "lead"))
-        tables.free(shared, *read)
-        stars = entries.alias("b").where("b.group <> b.lead.group").where(possible("b.lead", "b"))
+        stars = entries.join(entries.groupBy("gram").agg(lead), "gram").alias("b").where("b.group <> b.lead.group").where(possible("b.lead", "b"))
         found = _verified(stars.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")), docs, size, percent, tables)
         links = found if links is None else links.union(found)
         groups = connected_components(links, tables)
@@ -149,9 +154,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
         entries = entries.join(joined, "id", "left").select("gram", "id", "n", "at", F.coalesce("component", "id").alias("group"))
 
     # Sets that are still apart are compared in pairs, where the counts by hash range allow it.
-    split = tables.save(entries.groupBy("gram").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("gram"))
-    entries = tables.save(entries.join(split, "gram", "left_semi"))
-    tables.free(split, *read)
+    entries = split_grams(entries, read)
     entries = entries.join(rows.join(entries.select("id").distinct(), "id", "left_semi").select("id", "ranges"), "id")
     a, b = entries.alias("a"), entries.alias("b")
     apart = F.aggregate(F.zip_with("a.ranges", "b.ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
