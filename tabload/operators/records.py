@@ -26,12 +26,6 @@ from tabload.functions.fields import (
 N_RECORD_FIELDS = len(RECORD_FIELDS)
 
 
-def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``fields`` (array) and ``n_fields`` (int) computed from ``line``."""
-    fields = tab_fields(line)
-    return lines.withColumn("fields", fields).withColumn("n_fields", field_count("fields"))
-
-
 def split_fields(lines: DataFrame, ids: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
     """One row per field: the id columns, ``pos`` (0-based) and ``field``.
 

@@ -51,6 +51,14 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in ``path``; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
+    return sorted(f.getPath().toString() for f in found if f.isDirectory())
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written itself."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -172,6 +180,16 @@ def remove_old_versions(spark: SparkSession, name: str, keep: int = 1) -> list[s
     return old
 
 
+def other_folders(spark: SparkSession, name: str) -> list[str]:
+    """Folders under the table's home that its current version does not need.
+
+    They hold older versions, updates of streams and quarantined lines. Whoever
+    wrote them can delete them once no reader or stream uses them.
+    """
+    current = table_location(spark, name).rpartition("/")[2]
+    return [f for f in subfolders(spark, table_home(spark, name)) if f.rpartition("/")[2] != current]
+
+
 def rewrite_in_key_order(spark: SparkSession, name: str) -> str:
     """Rewrite a table unchanged into files sorted by row key with disjoint key ranges."""
     return write_version(spark, name, in_key_order(spark.table(name)))

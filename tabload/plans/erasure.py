@@ -10,6 +10,7 @@ from tabload.operators.bounded import broadcast_if_small
 from tabload.operators.keyed import WRITE_FAMILY, in_key_order
 from tabload.operators.materialize import materialize
 from tabload.plans.catalog import remove_old_versions, write_version
+from tabload.streaming.ingest import merge_updates
 
 
 def erase_users(spark: SparkSession, lines: DataFrame, table: str, requests: DataFrame, lines_path: str) -> DataFrame:
@@ -18,12 +19,15 @@ def erase_users(spark: SparkSession, lines: DataFrame, table: str, requests: Dat
     Lines with the user's id in field 1 are left out of the log written to
     ``lines_path``; rows whose current ``userID`` is theirs are left out of the
     table's new version, and records that these had overwritten do not return.
-    Spaces around an id do not count, and a blank id matches nobody. Versions of
-    the table that this process wrote before are deleted; older ones, and the
-    log that was read, are for their owner to delete.
+    Spaces around an id do not count, and a blank id matches nobody. Updates of
+    streams that wait to be merged are merged first, so that nobody returns with
+    them. Older versions and merged updates that this process wrote are deleted;
+    those of others, which :func:`tabload.plans.catalog.other_folders` lists, and the
+    log that was read are for their owner to delete.
 
     Returns per request ``n_lines`` and ``n_rows``, counted before anything is erased.
     """
+    merge_updates(spark, table)
     asked = requests.select("request_no", F.trim("user_id").alias("_user"))
     users = materialize(asked.where("_user <> ''").select("_user").distinct())
     small = broadcast_if_small(users)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabload.functions.fields import RECORD_FIELDS
 from tabload.operators.keyed import (
@@ -98,7 +99,12 @@ def merged_with_loads(stored: DataFrame, lines: DataFrame, status: DataFrame | N
 def _updates(stored: DataFrame, records: DataFrame, family: str, key: str = "time") -> DataFrame:
     """What ``records`` write, with write positions if lines are also streamed into the table."""
     streamed = POSITION_COLUMN in stored.columns and stored.schema[POSITION_COLUMN].dataType.names == list(WRITE_ORDER)
-    return latest_cells(records, key, family=family, with_position=streamed)
+    updates = latest_cells(records, key, family=family, with_position=streamed)
+    if streamed and isinstance(records.schema["line_no"].dataType, StructType):
+        # Lines of split files are known by their split; the table keeps where it begins.
+        at = F.col(POSITION_COLUMN)
+        updates = updates.withColumn(POSITION_COLUMN, F.struct(at["load_no"], at["file_path"], at["line_no"]["split"].alias("line_no")))
+    return updates
 
 
 def load_folder(spark: SparkSession, folder: str, table: str, home: str | None = None, key: str = "time") -> LoadOutcome:

@@ -60,8 +60,10 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     number within the read. Files ending in ``.gz`` are decompressed.
     """
     at = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    # Spark gives paths as URIs, whose escapes sort differently from the names.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return spark.read.text(folder).select(
-        F.col("_metadata.file_path").alias("file_path"), at.alias("line_no"), decode_utf8(F.col("value").cast("binary")).alias("line")
+        path.alias("file_path"), at.alias("line_no"), decode_utf8(F.col("value").cast("binary")).alias("line")
     )
 
 

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabload.functions.fields import CELL_QUALIFIERS
 from tabload.operators.keyed import KEY, POSITION_COLUMN, WRITE_FAMILY, last_written, merge_family
 from tabload.operators.records import loadable_records, quarantined_lines
-from tabload.plans.catalog import ensure_column, folder_exists, set_table_properties, table_home, table_properties, write_version
+from tabload.plans.catalog import delete_folder, ensure_column, set_table_properties, subfolders, table_home, table_properties, write_version
 from tabload.sources.files import file_lines
 from tabload.sources.tables import spread
 
@@ -45,6 +45,9 @@ _POSITION_TYPES = {"load_no": "int", "arrived_at": "timestamp", "file_path": "st
 #: Table property, followed by a stream's id, that holds its last merged batch.
 MERGED_PROPERTY = "tabload.merged."
 
+#: Update folders that this process wrote, by table home, stream and batch.
+_own_updates: dict[tuple[str, str, int], str] = {}
+
 LOG_LINES_SCHEMA = T.StructType(
     [
         T.StructField("load_no", T.IntegerType()),
@@ -134,11 +137,12 @@ def merge_updates(spark: SparkSession, table: str, family: str = WRITE_FAMILY) -
     """Merge all stored updates of streams into ``table``, in one rewrite of the table.
 
     Call it after a finite run that merges less often than every batch. Stopped
-    half-way, it leaves the table readable and can be run again.
+    half-way, it leaves the table readable and can be run again. Merged updates that
+    this process wrote are deleted.
     """
     folder = _updates_folder(spark, table)
-    if not folder_exists(spark, folder):
-        return  # no stream has written to this table
+    if not any(subfolders(spark, stream) for stream in subfolders(spark, folder)):
+        return  # no stream has written to this table, or all is merged
     waiting = spark.read.parquet(folder)
     for stream, batch in _merged_batches(spark, table).items():
         waiting = waiting.where((F.col("stream") != stream) | (F.col("batch") > batch))
@@ -147,6 +151,9 @@ def merge_updates(spark: SparkSession, table: str, family: str = WRITE_FAMILY) -
         updates = last_written(waiting, KEY, [POSITION_COLUMN], [family, POSITION_COLUMN])
         write_version(spark, table, merge_family(spark.table(table), updates, family, position=POSITION_COLUMN))
         set_table_properties(spark, table, {MERGED_PROPERTY + stream: str(batch) for stream, batch in newest.items()})
+    home, merged = table_home(spark, table), _merged_batches(spark, table)
+    for key in [k for k in _own_updates if k[0] == home and k[2] <= merged.get(k[1], -1)]:
+        delete_folder(spark, _own_updates.pop(key))
 
 
 class KeyedTableSink:
@@ -186,7 +193,9 @@ class KeyedTableSink:
             F.struct(*CELL_QUALIFIERS).alias(self.family),
             F.struct(*[F.col(c).cast(_POSITION_TYPES[c]).alias(c) for c in self.position]).alias(POSITION_COLUMN),
         )
-        updates.write.mode("overwrite").parquet(f"{_updates_folder(self.spark, self.table)}/{part}")
+        path = f"{_updates_folder(self.spark, self.table)}/{part}"
+        updates.write.mode("overwrite").parquet(path)
+        _own_updates[table_home(self.spark, self.table), stream, batch_id] = path
         lines.unpersist()
         if batch_id - _merged_batches(self.spark, self.table).get(stream, -1) >= self.merge_every:
             merge_updates(self.spark, self.table, self.family)

@@ -1,5 +1,6 @@
 """Loading folders of text logs, erasing users, and removing old table versions."""
 
+import glob
 import gzip
 import os
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tabload.plans import catalog
 from tabload.plans.erasure import erase_users
-from tabload.plans.ingest import LoadFailed, load_folder
+from tabload.plans.ingest import RECORD_FAMILIES, LoadFailed, load_folder
 from tabload.queries.loads import load_log_folders
+from tabload.streaming.ingest import LOG_LINES_SCHEMA, line_stream, merge_updates, start_line_ingest
 
 
 def rec(time, user):
@@ -61,6 +63,38 @@ def test_lines_of_a_split_file_keep_their_order(spark, folder):
     assert cells(spark, "folder_split") == {"same": (None, "4999")}
 
 
+def test_files_win_by_their_real_names(spark, folder):
+    write(f"{folder}/in", {"a b.log": rec("t", "blank").encode(), "a!b.log": rec("t", "mark").encode(), "a+.log": rec("s", "plus").encode(), "a%2B.log": rec("s", "percent").encode()})
+    load_folder(spark, f"{folder}/in", "folder_names", f"{folder}/t")
+    assert cells(spark, "folder_names") == {"t": (None, "mark"), "s": (None, "plus")}
+
+
+def streamed(spark, folder, name, users, merge_every):
+    """A table to which a stream writes one record per user."""
+    spark.createDataFrame([(5, "/s", i, rec(f"s{i}", u)) for i, u in enumerate(users)], LOG_LINES_SCHEMA).write.parquet(f"{folder}/landing")
+    catalog.create_table_if_absent(spark, name, f"{folder}/t", RECORD_FAMILIES)
+    start_line_ingest(spark, line_stream(spark, f"{folder}/landing"), name, f"{folder}/ck", f"{folder}/q", available_now=True, merge_every=merge_every).awaitTermination()
+
+
+def test_folders_load_into_streamed_tables(spark, folder):
+    streamed(spark, folder, "folder_streamed", ["u"], 1)
+    write(f"{folder}/in", {"a.log": "\n".join([rec("s0", "old"), rec("s0", "new"), rec("t", "v")]).encode()})
+    load_folder(spark, f"{folder}/in", "folder_streamed")
+    assert cells(spark, "folder_streamed") == {"s0": (None, "new"), "t": (None, "v")}
+
+
+def test_erased_users_do_not_return_with_waiting_updates(spark, folder):
+    streamed(spark, folder, "erase_waiting", ["gone", "stays"], 10)
+    assert cells(spark, "erase_waiting") == {}
+    lines = spark.createDataFrame([(1, rec("s0", "gone"))], "line_no long, line string")
+    report = erase_users(spark, lines, "erase_waiting", spark.createDataFrame([(1, "gone")], "request_no long, user_id string"), f"{folder}/log")
+    assert [tuple(r) for r in report.collect()] == [(1, 1, 1)]
+    merge_updates(spark, "erase_waiting")
+    assert cells(spark, "erase_waiting") == {"s1": (None, "stays")}
+    for left in catalog.other_folders(spark, "erase_waiting"):
+        assert not glob.glob(f"{left.removeprefix('file:')}/**/*.parquet", recursive=True) or spark.read.parquet(left).count() == 0
+
+
 def test_runs_load_their_folders(spark, folder):
     files = [
         ("/in/1/a-9.log", "none", rec("t1", "u1").encode()),
