@@ -67,18 +67,20 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(grams)
                 rare_first = np.argsort(levels[grams >> np.uint64(64 - RARITY_BITS)], kind="stable")
                 prefix.append(grams[rare_first[: n - -(-percent * n // 100) + 1]].view(np.int64))
-                ranges.append(np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS))
+                counts = np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS)
+                # Counts cut to one byte make sets look more alike, never less.
+                ranges.append(np.minimum(counts, 127))
                 sizes.append(n)
                 one.append(grams.sum(dtype=np.uint64))
                 two.append(mix(grams, 1).sum(dtype=np.uint64))
             starts = np.concatenate([[0], np.cumsum([len(x) for x in prefix])]).astype(np.int32)
             grams = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(prefix)))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(ranges, pa.list_(pa.int32())), grams],
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(ranges, pa.list_(pa.int8())), grams],
                 names=["id", "n", "digest", "digest2", "ranges", "prefix"],
             )
 
-    return docs.mapInArrow(cut, "id long, n long, digest long, digest2 long, ranges array<int>, prefix array<long>")
+    return docs.mapInArrow(cut, "id long, n long, digest long, digest2 long, ranges array<tinyint>, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
