@@ -12,6 +12,8 @@ from tabload.operators.records import traffic_records
 DAY_MS = 86_400_000
 UTC_PLUS_8_MS = 8 * 3_600_000
 
+USER_DAY = ("day", "userID")
+
 
 def record_day(time: str) -> Column:
     """The day of a record's time: a leading date, or 13 digits as milliseconds, read in UTC+8; else null."""
@@ -72,9 +74,13 @@ def daily_usage(lines: DataFrame) -> DataFrame:
     once. A volume is one to 20 digits; any other text adds nothing to the total.
     Both steps combine rows before the shuffle, so a busy user is no hot task.
     """
-    records = traffic_records(lines).select(*RECORD_FIELDS).distinct()
-    days = records.select(record_day("time").alias("day"), "userID", _volume("uploadTraffic").alias("up"), _volume("downloadTraffic").alias("down"))
-    return days.groupBy("day", "userID").agg(
+    return daily_volumes(traffic_records(lines).select(*RECORD_FIELDS).distinct())
+
+
+def daily_volumes(records: DataFrame, *by: str) -> DataFrame:
+    """Totals of distinct traffic records per day and ``userID``, and per ``by`` columns before these."""
+    days = records.select(*by, record_day("time").alias("day"), "userID", _volume("uploadTraffic").alias("up"), _volume("downloadTraffic").alias("down"))
+    return days.groupBy(*by, *USER_DAY).agg(
         F.count("*").alias("n_records"),
         F.coalesce(F.sum("up"), F.lit(0)).cast("decimal(38,0)").alias("upload_total"),
         F.coalesce(F.sum("down"), F.lit(0)).cast("decimal(38,0)").alias("download_total"),

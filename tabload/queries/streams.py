@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabload.operators import keyed
+from tabload.plans.catalog import run_folder
 from tabload.queries.common import keyed_table
-from tabload.streaming import ingest
+from tabload.streaming import ingest, totals
 
 #: Micro-batches whose updates share one rewrite of the table.
 MERGE_EVERY = 20
@@ -40,3 +41,11 @@ def stream_ingest_traffic_files(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     ingest.merge_updates(spark, name)
     return _flat(spark, name)
+
+
+def stream_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's daily totals as they stood after every load that added to them."""
+    folder = run_folder(spark, "stream_totals")
+    source = ingest.line_stream(spark, root, glob="log_lines.parquet")
+    totals.start_daily_totals(source, folder, f"{folder}/checkpoint", available_now=True).awaitTermination()
+    return totals.published_totals(spark, folder)
