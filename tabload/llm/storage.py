@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Makes Spark delete a query's shuffle files when it ends, not when the driver next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class SharedTables:
     """Parquet tables of one job, in a new folder under ``spark.checkpoint.dir``.
@@ -22,10 +25,15 @@ class SharedTables:
         self._paths: dict[int, str] = {}
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once and return a reader of the written rows."""
+        """Compute ``df`` once and return a reader of the written rows; its shuffle files go at once."""
         self._count += 1
         path = f"{self.folder}/{self._count:03d}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(_CLEANUP)
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         out = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(out)] = path
         return out
