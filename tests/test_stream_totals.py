@@ -1,7 +1,11 @@
 """Running totals: deliveries, stops and replays do not change what is published."""
 
 import os
+import shutil
 
+import pytest
+
+from tabload.queries import streams
 from tabload.streaming import ingest, totals
 
 
@@ -47,3 +51,22 @@ def test_a_replayed_batch_publishes_the_same_totals(spark, folder):
     for batch_id in (0, 1, 1):
         sink(new[batch_id], batch_id)
     assert published(spark, folder) == [(1, "2026-03-04", "u", 1, 5, 1), (2, "2026-03-04", "u", 2, 11, 2)]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_a_table_of_one_file_or_of_several(spark, folder, files):
+    lines = [(1, "/l", i, rec(f"u{i}", i, time=f"2026-03-04 10:00:0{i}")) for i in range(6)]
+    spark.createDataFrame(lines, ingest.LOG_LINES_SCHEMA).repartition(files).write.parquet(f"{folder}/written")
+    stored = [f"{folder}/written/{f}" for f in os.listdir(f"{folder}/written") if f.startswith("part-")]
+    os.makedirs(f"{folder}/in/log_lines.parquet" if files > 1 else f"{folder}/in")
+    for i, path in enumerate(stored):
+        shutil.copy(path, f"{folder}/in/log_lines.parquet" + (f"/part-{i}.parquet" if files > 1 else ""))
+    cells = "struct<userID: string, serverIP: string, hostName: string, spName: string, uploadTraffic: string, downloadTraffic: string>"
+    spark.createDataFrame([], f"row_key string, colfamily {cells}").write.parquet(f"{folder}/in/keyed_rows.parquet")
+    users = {f"u{i}" for i in range(6)}
+    assert {r.userID for r in streams.stream_daily_traffic(spark, f"{folder}/in").collect()} == users
+    assert {r.userID for r in streams.stream_ingest_traffic_lines(spark, f"{folder}/in").collect()} == users
+
+
+def test_a_stream_without_input_has_no_totals(spark, folder):
+    assert published(spark, folder) == []
