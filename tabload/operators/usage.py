@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabload.functions.fields import RECORD_FIELDS
+from tabload.operators.grouping import merge_groups
+from tabload.operators.loads import WRITE_ORDER
 from tabload.operators.records import traffic_records
 
 DAY_MS = 86_400_000
@@ -42,7 +44,7 @@ def user_sessions(lines: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     those without a readable time are left out. Records of one second are added up
     before sessions are formed, so a busy user costs at most a row per second.
     """
-    records = traffic_records(lines).select(*RECORD_FIELDS).distinct()
+    records = merge_groups(traffic_records(lines), RECORD_FIELDS, WRITE_ORDER)
     records = records.select("userID", record_time("time").alias("at"), _volume("uploadTraffic").alias("up"), _volume("downloadTraffic").alias("down")).where("at IS NOT NULL")
     seconds = records.groupBy("userID", "at").agg(F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,0)").alias(c) for c in ("up", "down")])
     # Session windows that touch are one, so a pause of just that length parts nothing.
@@ -74,7 +76,7 @@ def daily_usage(lines: DataFrame) -> DataFrame:
     once. A volume is one to 20 digits; any other text adds nothing to the total.
     Both steps combine rows before the shuffle, so a busy user is no hot task.
     """
-    return daily_volumes(traffic_records(lines).select(*RECORD_FIELDS).distinct())
+    return daily_volumes(merge_groups(traffic_records(lines), RECORD_FIELDS, WRITE_ORDER))
 
 
 def daily_volumes(records: DataFrame, *by: str) -> DataFrame:
