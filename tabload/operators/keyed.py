@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabload.functions.fields import CELL_QUALIFIERS
+from tabload.operators.grouping import merge_groups
 
 KEY = "row_key"
 WRITE_FAMILY = "colfamily"
@@ -85,7 +86,7 @@ def last_written(records: DataFrame, key: str | Sequence[str], order: Sequence[s
         *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)],
         *[F.col(c) for c in values],
     )
-    return records.groupBy(*keys).agg(F.max(packed).alias("_last")).select(
+    return merge_groups(records, keys, order, _last=(F.max, packed)).select(
         *keys, *[F.col(f"_last.{c}").alias(c) for c in values]
     )
 
