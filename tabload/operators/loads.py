@@ -28,6 +28,7 @@ from tabload.functions.fields import (
     tab_fields,
 )
 from tabload.operators.bounded import broadcast_if_small, collect_if_small
+from tabload.operators.grouping import merge_groups
 from tabload.operators.keyed import KEY, POSITION_COLUMN, WRITE_FAMILY, last_written, pack_family
 from tabload.operators.materialize import materialize
 from tabload.operators.records import loadable_records, traffic_records
@@ -93,10 +94,7 @@ def key_collisions(lines: DataFrame) -> DataFrame:
     then per key.
     """
     recs = accepted_records(lines)
-    per_value = recs.groupBy("time", *CELL_QUALIFIERS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.struct(*WRITE_ORDER)).alias("last"),
-    )
+    per_value = merge_groups(recs, RECORD_FIELDS, WRITE_ORDER, n=(F.sum, F.lit(1)), last=(F.max, F.struct(*WRITE_ORDER)))
     per_key = per_value.groupBy("time").agg(
         F.sum("n").cast("bigint").alias("n_records"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
