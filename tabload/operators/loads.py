@@ -114,9 +114,8 @@ def latest_per_user(lines: DataFrame) -> DataFrame:
     kept = lines.where(has_record_fields("line"))
     recs = kept.select(*WRITE_ORDER, *record_columns(tab_fields("line")))
     rest = ["time", "serverIP", "hostName", "spName", "uploadTraffic", "downloadTraffic", "file_path", "line_no"]
-    last = recs.groupBy("userID").agg(
-        F.max(F.struct(*[F.col(c) for c in WRITE_ORDER], *[F.col(c).alias(f"v_{c}") for c in rest])).alias("_last")
-    )
+    packed = F.struct(*[F.col(c) for c in WRITE_ORDER], *[F.col(c).alias(f"v_{c}") for c in rest])
+    last = merge_groups(recs, ["userID"], WRITE_ORDER, _last=(F.max, packed))
     return last.select("userID", *[F.col(f"_last.v_{c}").alias(c) for c in rest])
 
 
