@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,6 +129,16 @@ def encode_cells(cells: DataFrame) -> DataFrame:
     return cells.select(*[F.col(c).cast("binary").alias(c) for c in (KEY, "family", "qualifier", "value")])
 
 
+def _written_cells(fams: Families, updates: DataFrame, family: str) -> list[str]:
+    """The cells of ``family`` that ``updates`` have, all of which the table must know."""
+    if family not in fams:
+        raise ValueError(f"the table has no column family {family!r}; it has {sorted(fams)}")
+    written = updates.schema[family].dataType.names
+    if not set(written) <= set(fams[family]):
+        raise ValueError(f"the column family {family!r} has no cells {sorted(set(written) - set(fams[family]))}")
+    return written
+
+
 def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMILY,
                  position: str | None = None) -> DataFrame:
     """Upsert one family: each update row replaces all cells of ``family`` for its key.
@@ -150,11 +160,7 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     key order.
     """
     fams = families_of(table)
-    if family not in fams:
-        raise ValueError(f"the table has no column family {family!r}; it has {sorted(fams)}")
-    written = updates.schema[family].dataType.names
-    if not set(written) <= set(fams[family]):
-        raise ValueError(f"the column family {family!r} has no cells {sorted(set(written) - set(fams[family]))}")
+    written = _written_cells(fams, updates, family)
     untouched = [q for q in fams[family] if q not in written]
     extra = [position] if position else []
     if position and position not in table.columns:
@@ -193,6 +199,32 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     return merged.sortWithinPartitions(KEY)
 
 
+def merge_versions(table: DataFrame, updates: DataFrame, version: str, family: str = WRITE_FAMILY) -> DataFrame:
+    """Upsert one family many times in one pass, keeping every state that a row goes through.
+
+    ``updates`` holds ``row_key``, ``family`` and the number ``version``, at most one row
+    per key and version. ``table`` has that column too, with smaller numbers. The rows of
+    each version are those that :func:`merge_family` would leave after it. They come with
+    ``replaced_in``, the version that replaced them, or 0 if none did, so that each state
+    is moved and written once, however many versions it is part of.
+    """
+    fams = families_of(table)
+    written = _written_cells(fams, updates, family)
+    cells = F.struct(*[F.col(f"{family}.{q}") if q in written else F.lit(None).cast("string").alias(q) for q in fams[family]])
+    others = [f for f in fams if f != family]
+    both = table.select(KEY, *fams, version).unionByName(updates.select(KEY, cells.alias(family), version), allowMissingColumns=True)
+    # A key has one row per version at most, and its stored row comes first.
+    states = Window.partitionBy(KEY).orderBy(version)
+    kept = {f: F.first(f).over(states) for f in others}
+    for q in fams[family]:
+        if q not in written:
+            kept[family] = kept.get(family, F.col(family)).withField(q, F.first(f"{family}.{q}").over(states))
+    merged = both.repartitionByRange(F.col(KEY)).withColumns(kept | {"replaced_in": F.lead(version).over(states)})
+    # Copies of a stored row become one row, as in any other merge.
+    merged = merged.where(~F.col("replaced_in").eqNullSafe(F.col(version)))
+    return merged.fillna(0, ["replaced_in"])
+
+
 def in_key_order(table: DataFrame) -> DataFrame:
     """Range partition by row key and sort each partition, for ordered files."""
     return table.repartitionByRange(F.col(KEY)).sortWithinPartitions(KEY)

@@ -2,10 +2,15 @@
 
 The rows of each range lie in a folder of their own. A version of the table is a set of
 such folders, listed in a small log under the table's home, which gets one file per
-version. A load writes new folders for its ranges and then adds that file, which holds
+write. A load writes new folders for its ranges and then adds that file, which holds
 the load's number too. Readers therefore see all of a load or nothing of it, and a load
 stopped midway leaves neither a version nor a journal entry. Only one process at a time
 may write a table.
+
+Loads that are given together each make a version, but share files: every state of a row
+is written once, with the version that wrote it, and apart from the rest if a later load
+of them replaces it. Time and storage so grow with the rows written, not with loads
+times table.
 """
 
 from __future__ import annotations
@@ -13,22 +18,22 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabload.operators.keyed import KEY, WRITE_FAMILY, families_of, merge_family
+from tabload.operators.keyed import KEY, WRITE_FAMILY, families_of, merge_versions
 from tabload.operators.loads import load_status, writes_per_load
 from tabload.operators.ranges import bucket_of, ranked_keys
 from tabload.plans.catalog import delete_folder, folder_exists, run_folder
 
-#: Number of the load that last wrote a row's cells; null for rows that the table began with.
-LOAD_COLUMN = "_load_no"
+#: The version that last wrote a row's cells; 0 for rows that the table began with.
+VERSION_COLUMN = "_version"
 
 LOG_SCHEMA = (
     "table_version long, event string, load_no int, range_no int, start_key string, folder string, "
-    "n_written long, n_new long, n_rows long, table_rows long"
+    "n_written long, n_new long, n_rows long, table_rows long, replaced array<string>"
 )
 
 #: A new table has ranges but no rows yet.
@@ -40,12 +45,21 @@ _made: set[str] = set()
 
 @dataclass(frozen=True)
 class KeyRange:
-    """One key range of one version; ``folder`` is None if it has no rows."""
+    """One key range as ``version`` wrote it; ``folder`` is None if it has no rows.
+
+    ``replaced`` are folders with more of its rows, which later versions do not have.
+    """
 
     range_no: int
     start_key: str | None
     folder: str | None
     n_rows: int
+    version: int
+    replaced: tuple[str, ...] = ()
+
+    @property
+    def folders(self) -> set[str]:
+        return {f for f in (self.folder, *self.replaced) if f}
 
 
 class RangedTable:
@@ -69,13 +83,13 @@ class RangedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         ranges = self.ranges if version is None else self._ranges_at(version)
-        return self._rows(r.folder for r in ranges.values()).drop(LOAD_COLUMN)
+        return self._rows(ranges.values(), version).drop(VERSION_COLUMN)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows of the given ``row_key`` values; only the key ranges that hold any are read."""
         wanted = keys.select(KEY).distinct()
         numbers = [r[0] for r in wanted.select(self._range_of(F.col(KEY))).distinct().collect()]
-        return self._rows(self.ranges[n].folder for n in numbers).drop(LOAD_COLUMN).join(wanted, KEY, "left_semi")
+        return self._rows(self.ranges[n] for n in numbers).drop(VERSION_COLUMN).join(wanted, KEY, "left_semi")
 
     def journal(self) -> DataFrame:
         """The loads that the table holds, with the version each produced and its number of rows."""
@@ -96,7 +110,7 @@ class RangedTable:
         share are not read.
         """
         before, after = self._only_in(old, new), self._only_in(new, old)
-        values = [c for c in before.columns if c not in (KEY, LOAD_COLUMN)]
+        values = [c for c in before.columns if c not in (KEY, VERSION_COLUMN)]
         sides = [rows.select(KEY, F.struct(*values).alias(name)) for rows, name in ((before, "before"), (after, "after"))]
         both = sides[0].join(sides[1], KEY, "full").where(~F.col("before").eqNullSafe(F.col("after")))
         change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
@@ -105,17 +119,20 @@ class RangedTable:
     def _ranges_at(self, version: int) -> dict[int, KeyRange]:
         if not self.oldest <= version <= self.version:
             raise ValueError(f"version {version} of {self.home} does not exist or was removed")
-        newest = F.max_by(F.struct("range_no", "start_key", "folder", "n_rows"), "table_version").alias("r")
+        newest = F.max_by(F.struct("range_no", "start_key", "folder", "n_rows", "table_version", "replaced"), "table_version").alias("r")
         rows = self.log().where((F.col("table_version") <= version) & F.col("range_no").isNotNull()).groupBy("range_no").agg(newest)
-        return {r["range_no"]: KeyRange(*r["r"]) for r in rows.collect()}
+        return {r["range_no"]: KeyRange(*r["r"][:-1], tuple(r["r"]["replaced"])) for r in rows.collect()}
 
-    def _rows(self, folders: Iterable[str | None]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(sorted({f for f in folders if f}) or [f"{self.home}/empty"]))
+    def _rows(self, ranges: Iterable[KeyRange], version: int | None = None) -> DataFrame:
+        """The rows that ``ranges`` hold in a version that has them, by default the newest."""
+        folders = set().union(*(r.folders for r in ranges))
+        rows = self.spark.read.schema(self.schema).parquet(*(sorted(folders) or [f"{self.home}/empty"]))
+        return rows.where(F.col(VERSION_COLUMN) <= (self.version if version is None else version))
 
     def _only_in(self, version: int, other: int) -> DataFrame:
-        """Rows of the folders that ``version`` has and ``other`` has not."""
-        folders = [{r.folder for r in self._ranges_at(v).values()} for v in (version, other)]
-        return self._rows(folders[0] - folders[1])
+        """Rows of ``version`` in the key ranges that ``other`` has not as they are there."""
+        ranges = [set(self._ranges_at(v).values()) for v in (version, other)]
+        return self._rows(ranges[0] - ranges[1], version)
 
     def _range_of(self, key: Column, among: Iterable[int] | None = None) -> Column:
         """Number of the range of ``key``, which is known to be one of ``among`` if given."""
@@ -138,19 +155,54 @@ class RangedTable:
         good = [r[0] for r in load_status(lines).where("status = 'loaded'").select("load_no").collect()]
         if not good:
             return
+        good.sort()
         writes = writes_per_load(lines, lines.where(F.col("load_no").isin(good)))
+        version = (F.array_position(F.lit(good), F.col("load_no")) + self.version).alias(VERSION_COLUMN)
         folder = run_folder(self.spark, "writes")
-        writes.withColumn("range_no", self._range_of(F.col(KEY))).write.partitionBy("load_no").parquet(folder)
+        writes.select(KEY, F.col("cells").alias(family), version, self._range_of(F.col(KEY)).alias("range_no")).write.parquet(folder)
         writes = self.spark.read.parquet(folder)
         written: dict[int, dict[int, int]] = {}
-        for load_no, range_no, n in writes.groupBy("load_no", "range_no").count().collect():
-            written.setdefault(load_no, {})[range_no] = n
-        for load_no in sorted(written):
-            updates = writes.where(F.col("load_no") == load_no).select(KEY, F.col("cells").alias(family), F.lit(load_no).alias(LOAD_COLUMN))
-            stored = self._rows(self.ranges[r].folder for r in written[load_no])
-            self._replace(merge_family(stored, updates, family), "load", load_no, written[load_no])
+        for at, range_no, n in writes.groupBy(VERSION_COLUMN, "range_no").count().collect():
+            written.setdefault(at, {})[range_no] = n
+        self._write_versions(writes.drop("range_no"), family, dict(enumerate(good, self.version + 1)), written)
         delete_folder(self.spark, folder)
 
+    def _write_versions(self, writes: DataFrame, family: str, loads: dict[int, int], written: dict[int, dict[int, int]]) -> None:
+        """Write the ranges in ``written`` with all their states from the first write on, and publish every version."""
+        first: dict[int, int] = {}
+        for version in sorted(written, reverse=True):
+            first |= dict.fromkeys(written[version], version)
+        begins = F.get(F.lit([first.get(n, 0) for n in range(max(first) + 1)]), F.col("range_no"))
+        states = merge_versions(self._rows(self.ranges[n] for n in first), writes, VERSION_COLUMN, family)
+        states = states.withColumn("range_no", self._range_of(F.col(KEY), first))
+        # Versions before a range's first write read its older files.
+        states = states.where((F.col("replaced_in") == 0) | (F.col("replaced_in") > begins))
+        folder = f"{self.home}/data/{uuid.uuid4().hex}"
+        states.sortWithinPartitions("replaced_in", "range_no", KEY).write.partitionBy("replaced_in", "range_no").parquet(folder)
+
+        found = self.spark.read.schema(f"{VERSION_COLUMN} long, replaced_in long, range_no int").parquet(folder)
+        added = found.select("range_no", F.greatest(VERSION_COLUMN, begins).alias("version"), F.lit(1).alias("n"))
+        removed = found.where("replaced_in > 0").select("range_no", "replaced_in", F.lit(-1))
+        growth: dict[tuple[int, int], int] = {}
+        replaced: dict[int, list[int]] = {n: [] for n in first}
+        for n, version, change, least in added.union(removed).groupBy("range_no", "version").agg(F.sum("n"), F.min("n")).collect():
+            growth[n, version] = change
+            if least < 0:
+                replaced[n].append(version)
+
+        entries, ranges = [], self.ranges
+        for version, load_no in loads.items():
+            new = {}
+            for n in written[version]:
+                held = 0 if version == first[n] else ranges[n].n_rows
+                older = tuple(f"{folder}/replaced_in={v}/range_no={n}" for v in sorted(replaced[n]) if v > version)
+                new[n] = KeyRange(n, ranges[n].start_key, f"{folder}/replaced_in=0/range_no={n}", held + growth[n, version], version, older)
+                _made.update(new[n].folders)
+            entries += _log_entries("load", load_no, ranges, new, written[version])
+            ranges = ranges | new
+        self._publish(entries)
+        self.version, self.ranges = max(loads), ranges
+
     def undo(self, load_no: int, family: str = WRITE_FAMILY) -> DataFrame:
         """Take one load back out, as if it had never run; other families stay.
 
@@ -165,20 +217,20 @@ class RangedTable:
         if load_no not in versions:
             return self._rows([]).select(KEY, F.lit("").alias("outcome"), cells)
         at = versions[load_no]
-        wrote = self._only_in(at, at - 1).where(F.col(LOAD_COLUMN) == load_no).select(KEY)
+        wrote = self._only_in(at, at - 1).where(F.col(VERSION_COLUMN) == at).select(KEY)
         before = self._only_in(at - 1, at)
         undone = self.log().where("event = 'undo'").select("load_no").distinct()
         earlier = self.log().where("event = 'load'").join(undone, "load_no").where(F.col("table_version") < at)
-        for load, version in earlier.select("load_no", "table_version").distinct().orderBy(F.desc("table_version")).collect():
+        for (version,) in earlier.select("table_version").distinct().orderBy(F.desc("table_version")).collect():
             # What a load wrote that has been undone since is no state to return to.
-            gone = before.where(F.col(LOAD_COLUMN) == load).select(KEY)
+            gone = before.where(F.col(VERSION_COLUMN) == version).select(KEY)
             older = self._only_in(version - 1, version).join(gone, KEY, "left_semi")
-            before = before.where(~F.col(LOAD_COLUMN).eqNullSafe(F.lit(load))).unionByName(older)
-        before = before.join(wrote, KEY, "left_semi").select(KEY, F.struct(family, LOAD_COLUMN).alias("_before"))
+            before = before.where(F.col(VERSION_COLUMN) != version).unionByName(older)
+        before = before.join(wrote, KEY, "left_semi").select(KEY, F.struct(family, VERSION_COLUMN).alias("_before"))
 
         numbers = [r[0] for r in wrote.select(self._range_of(F.col(KEY))).distinct().collect()]
-        current = self._rows(self.ranges[n].folder for n in numbers)
-        last = F.col(LOAD_COLUMN).eqNullSafe(F.lit(load_no))
+        current = self._rows(self.ranges[n] for n in numbers)
+        last = F.col(VERSION_COLUMN) == at
         others = [f for f in families_of(current) if f != family]
         absent = F.col("_before").isNull()
         for other in others:
@@ -187,7 +239,7 @@ class RangedTable:
             KEY,
             *others,
             F.when(last, F.col(f"_before.{family}")).otherwise(F.col(family)).alias(family),
-            F.when(last, F.col(f"_before.{LOAD_COLUMN}")).otherwise(F.col(LOAD_COLUMN)).alias(LOAD_COLUMN),
+            F.when(last, F.coalesce(f"_before.{VERSION_COLUMN}", F.lit(0))).otherwise(F.col(VERSION_COLUMN)).alias(VERSION_COLUMN),
             F.when(~last, "kept").when(absent, "removed").otherwise("restored").alias("outcome"),
         )
         folder = run_folder(self.spark, "undo")
@@ -202,10 +254,10 @@ class RangedTable:
         Keys that are times all fall into the last range, so it grows with every load.
         """
         for large in [r for r in self.ranges.values() if r.n_rows > max_rows]:
-            rows = self._rows([large.folder])
+            rows = self._rows([large])
             starts = _starts(rows, -(-large.n_rows // max_rows))
             next_no = max(self.ranges)
-            parts = [KeyRange(next_no + i, start, None, 0) for i, start in enumerate(starts[1:], 1)]
+            parts = [KeyRange(next_no + i, start, None, 0, self.version) for i, start in enumerate(starts[1:], 1)]
             self.ranges |= {r.range_no: r for r in parts}
             self._replace(rows.repartitionByRange(KEY), "divide", None, dict.fromkeys([large.range_no, *(r.range_no for r in parts)], 0))
 
@@ -218,10 +270,11 @@ class RangedTable:
         if keep < 1:
             raise ValueError("the current version cannot be removed")
         oldest = max(self.version - keep + 1, self.oldest)
-        needed = {r.folder for v in range(oldest, self.version + 1) for r in self._ranges_at(v).values()}
-        every = {r[0] for r in self.log().select("folder").distinct().collect()}
+        needed = {f for v in range(oldest, self.version + 1) for r in self._ranges_at(v).values() for f in r.folders}
+        folders = F.array_append(F.coalesce("replaced", F.array()), F.col("folder"))
+        every = {r[0] for r in self.log().select(F.explode(folders)).distinct().collect()}
         # Readers must know that a version is gone before its files are.
-        self._publish([(oldest, "expire", *[None] * 8)])
+        self._publish([(oldest, "expire", *[None] * 9)])
         self.oldest = oldest
         unused = every - needed - {None}
         for folder in sorted(unused & _made):
@@ -236,21 +289,25 @@ class RangedTable:
         rows.write.partitionBy("range_no").parquet(folder)
         found = self.spark.read.schema(f"{KEY} string, range_no int").parquet(folder)
         counts = {r["range_no"]: r["count"] for r in found.groupBy("range_no").count().collect()}
-        new = {n: replace(self.ranges[n], folder=f"{folder}/range_no={n}" if n in counts else None, n_rows=counts.get(n, 0)) for n in written}
-        _made.update(r.folder for r in new.values() if r.folder)
-        ranges = self.ranges | new
         version = self.version + 1
-        total = sum(r.n_rows for r in ranges.values())
-        self._publish([
-            (version, event, load_no, n, r.start_key, r.folder, written[n], r.n_rows - self.ranges[n].n_rows, r.n_rows, total) for n, r in new.items()
-        ])
-        self.version, self.ranges = version, ranges
+        new = {n: KeyRange(n, self.ranges[n].start_key, f"{folder}/range_no={n}" if n in counts else None, counts.get(n, 0), version) for n in written}
+        _made.update(r.folder for r in new.values() if r.folder)
+        self._publish(_log_entries(event, load_no, self.ranges, new, written))
+        self.version, self.ranges = version, self.ranges | new
 
     def _publish(self, entries: list[tuple]) -> None:
         # One file, so that it appears whole or not at all.
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.home}/versions")
 
 
+def _log_entries(event: str, load_no: int | None, before: dict[int, KeyRange], new: dict[int, KeyRange], written: dict[int, int]) -> list[tuple]:
+    """The log's rows for one version, which turns the ranges ``before`` into ``new`` ones."""
+    total = sum(r.n_rows for r in (before | new).values())
+    return [
+        (r.version, event, load_no, n, r.start_key, r.folder, written[n], r.n_rows - before[n].n_rows, r.n_rows, total, list(r.replaced)) for n, r in new.items()
+    ]
+
+
 def _starts(rows: DataFrame, n_ranges: int) -> list[str | None]:
     """Where each of ``n_ranges`` equal parts of the keys starts; None for parts without a start of their own."""
     ranked, n = ranked_keys(rows)
@@ -266,10 +323,10 @@ def create_ranged_table(spark: SparkSession, home: str, rows: DataFrame, n_range
     The keys are cut into ``n_ranges`` ranges of equal size by byte order. A key belongs
     to the last range that starts at or below it, and those before all starts to the first.
     """
-    rows = rows.withColumn(LOAD_COLUMN, F.lit(None).cast("int"))
+    rows = rows.withColumn(VERSION_COLUMN, F.lit(0).cast("long"))
     rows.limit(0).write.parquet(f"{home}/empty")
     starts = _starts(rows, n_ranges)
-    first = [(EMPTY_VERSION, "create", None, i, start, None, 0, 0, 0, 0) for i, start in enumerate(starts, 1)]
+    first = [(EMPTY_VERSION, "create", None, i, start, None, 0, 0, 0, 0, []) for i, start in enumerate(starts, 1)]
     spark.createDataFrame(first, LOG_SCHEMA).coalesce(1).write.parquet(f"{home}/versions")
     table = RangedTable(spark, home)
     table._replace(rows.repartitionByRange(KEY), "create", None, dict.fromkeys(table.ranges, 0))

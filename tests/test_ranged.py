@@ -51,6 +51,16 @@ def test_a_load_leaves_the_files_of_other_ranges(spark, folder):
     assert users(table, 0) == OLD
 
 
+def test_loads_given_together_write_each_state_of_a_row_once(spark, folder):
+    table = new_table(spark, folder, n_ranges=1)
+    table.load(lines(spark, {n: [rec("a", str(n)), rec(f"x{n}", "new")] for n in range(1, 7)}))
+    stored = spark.read.schema("row_key string").option("recursiveFileLookup", "true").parquet(f"{folder}/t/data")
+    # Eight rows as they began, the seven of them that no load wrote, and two writes per load.
+    assert stored.count() == 8 + 7 + 12
+    for n in range(7):
+        assert users(table, n) == OLD | ({"a": str(n)} if n else {}) | {f"x{i}": "new" for i in range(1, n + 1)}
+
+
 def test_journal_skips_known_loads_and_tries_failed_ones_again(spark, folder):
     table = new_table(spark, folder)
     loads = {1: [rec("a", "1")], 2: [rec("a", "2"), "short"], 3: [rec("a", "old")], 4: [rec("a", "4"), rec("a", "5")]}
