@@ -70,6 +70,15 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2].split() == made_up(22, 30) + made_up(42, 30)
 
 
+def test_only_a_part_of_the_windows_is_moved_at_a_time(spark, monkeypatch):
+    leads, counts = passages._leads, []
+    monkeypatch.setattr(passages, "_leads", lambda windows: counts.append(windows.count()) or leads(windows))
+    shared = " ".join(f"w{i}" for i in range(400))
+    docs = spark.createDataFrame([(i, f"{shared} only{i}") for i in range(20)], "doc_id long, text string")
+    assert {r.source_id for r in passages.repeated_passages(docs).collect()} == {0}
+    assert 0 < max(counts) < sum(counts) / 2
+
+
 def test_passages_of_frequent_lines_are_found_between_later_documents(spark):
     lines = [made_up(70 + i, 18) for i in range(3)]
     # Each line also stands alone in earlier documents, so most smallest hashes lead there.
