@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 
 from tabload.llm import decontaminate, html_text, language, licenses, ngram_join, passages, pieces, quality, url_filter, vector_dedup
+from tabload.llm.storage import SharedTables
 from tabload.llm.words import mix
 
 DOCS = "doc_id long, text string, n long, id string"
@@ -47,6 +48,22 @@ def test_similar_documents_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_a_part_of_the_ngrams_is_moved_at_a_time(spark, monkeypatch):
+    save, counts = SharedTables.save, []
+
+    def count(self, df):
+        out = save(self, df)
+        if df.columns == ["gram"]:
+            counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(SharedTables, "save", count)
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(words[i:])) for i in range(4)], "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.similar_documents(docs).collect()} == {0}
+    assert 0 < max(counts) < sum(counts) / 2
+
+
 def test_compact_windows_cover_each_run_once():
     hashes = mix(np.random.default_rng(3).integers(0, 30, 80).astype(np.uint64))
     seen = []
