@@ -18,16 +18,20 @@ from tabload.llm.storage import SharedTables
 from tabload.sources.tables import read_input
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents but for those in ``ids``, which are found first, as few ids then need no shuffle of the texts."""
+    return docs.join(SharedTables(docs.sparkSession).save(ids), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents without a language: null texts and texts without letters."""
     found = identify_languages(docs, learn_languages(docs))
-    return docs.join(found.where(F.col("language") == UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where(F.col("language") == UNKNOWN).select("doc_id"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, similar_documents(docs).where("component_id <> doc_id").select("doc_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
-    leaks = find_benchmark_passages(docs, read_input(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, find_benchmark_passages(docs, read_input(spark, folder, "benchmark")).select("doc_id").distinct())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -298,6 +298,15 @@ def test_empty_tables_give_empty_results(spark, run):
     assert run(spark).count() == 0
 
 
+def test_texts_are_not_shuffled_to_leave_few_documents_out(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "a text with words", "en"), (2, None, "en"), (3, "123", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_language(spark, docs, "")
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
