@@ -129,6 +129,15 @@ def test_shared_runs_need_similarity_on_both_sides():
     assert passages.shared_runs(a[:50], np.concatenate([a[:25], c, a[25:50]]), 46, 80) == []
 
 
+def test_shingles_are_sorted_once_however_often_runs_are_narrowed(monkeypatch):
+    sorts, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda *a, **k: sorts.append(1) or unique(*a, **k))
+    monkeypatch.setattr(np, "isin", lambda *_: pytest.fail("hashes are sorted again for each turn"))
+    a, b, c = (mix(np.arange(60, dtype=np.uint64), seed) for seed in (1, 2, 3))
+    assert passages.shared_runs(np.concatenate([a, b]), np.concatenate([b, c, a]), 46, 80) == [(0, 60), (60, 120)]
+    assert len(sorts) == 1
+
+
 def test_licenses(spark):
     # Misspelt on purpose.
     texts = [(1, "Code: Apache\nLicense, version 2. MIT license"), (2, "gnu generl public licens"), (3, "apache"), (4, "license mit"), *odd_texts()]
