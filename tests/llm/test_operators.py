@@ -5,8 +5,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tabload.llm import decontaminate, html_text, language, licenses, ngram_join, passages, pieces, quality, url_filter, vector_dedup
 from tabload.llm.storage import SharedTables
@@ -138,6 +140,16 @@ def test_shingles_are_sorted_once_however_often_runs_are_narrowed(monkeypatch):
     assert len(sorts) == 1
 
 
+def test_python_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 4000, numPartitions=1).select(F.repeat(F.lit("made up "), 250).alias("text"))
+    got = [r["size"] for r in SharedTables(spark).save(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(got) > 8_000_000 and max(got) < 3_000_000
+
+
 def test_licenses(spark):
     # Misspelt on purpose.
     texts = [(1, "Code: Apache\nLicense, version 2. MIT license"), (2, "gnu generl public licens"), (3, "apache"), (4, "license mit"), *odd_texts()]
