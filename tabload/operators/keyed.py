@@ -199,29 +199,37 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     return merged.sortWithinPartitions(KEY)
 
 
-def merge_versions(table: DataFrame, updates: DataFrame, version: str, family: str = WRITE_FAMILY) -> DataFrame:
+def merge_versions(table: DataFrame, updates: DataFrame, version: str, family: str = WRITE_FAMILY, order: Sequence[str] = (), share: Column | None = None, shares: int = 1) -> DataFrame:
     """Upsert one family many times in one pass, keeping every state that a row goes through.
 
-    ``updates`` holds ``row_key``, ``family`` and the number ``version``, at most one row
-    per key and version. ``table`` has that column too, with smaller numbers. The rows of
+    ``updates`` holds ``row_key``, ``family`` and the number ``version``. Of several rows
+    with the same key and version the last in ``order`` counts. ``table`` has that column too, with smaller numbers. The rows of
     each version are those that :func:`merge_family` would leave after it. They come with
     ``replaced_in``, the version that replaced them, or 0 if none did, so that each state
     is moved and written once, however many versions it is part of.
+
+    ``share``, a number below ``shares`` that follows from the key, says which rows are
+    merged together. Without it Spark cuts the keys into ranges, for which it computes
+    all rows twice or more.
     """
     fams = families_of(table)
     written = _written_cells(fams, updates, family)
     cells = F.struct(*[F.col(f"{family}.{q}") if q in written else F.lit(None).cast("string").alias(q) for q in fams[family]])
     others = [c for c in table.columns if c not in (KEY, family, version)]
-    both = table.unionByName(updates.select(KEY, cells.alias(family), version), allowMissingColumns=True)
-    # A key has one row per version at most, and its stored row comes first.
-    states = Window.partitionBy(KEY).orderBy(version)
+    both = table.unionByName(updates.select(KEY, cells.alias(family), version, *order), allowMissingColumns=True)
+    # The stored row of a key comes first.
+    if share is None:
+        both, groups = both.repartitionByRange(F.col(KEY)), [KEY]
+    else:
+        both, groups = both.withColumn("_share", share).repartitionById(shares, F.col("_share")), ["_share", KEY]
+    states = Window.partitionBy(*groups).orderBy(version, *order)
     kept = {c: F.first(c).over(states) for c in others}
     for q in fams[family]:
         if q not in written:
             kept[family] = kept.get(family, F.col(family)).withField(q, F.first(f"{family}.{q}").over(states))
-    merged = both.repartitionByRange(F.col(KEY)).withColumns(kept | {"replaced_in": F.lead(version).over(states)})
-    # Copies of a stored row become one row, as in any other merge.
-    merged = merged.where(~F.col("replaced_in").eqNullSafe(F.col(version)))
+    merged = both.withColumns(kept | {"replaced_in": F.lead(version).over(states)})
+    # What the same version replaces is no state. Copies of a stored row become one row, as in any other merge.
+    merged = merged.where(~F.col("replaced_in").eqNullSafe(F.col(version))).drop(*order, "_share")
     return merged.fillna(0, ["replaced_in"])
 
 

@@ -151,6 +151,20 @@ def writes_per_load(lines: DataFrame, good: DataFrame | None = None) -> DataFram
     )
 
 
+def all_writes(good: DataFrame, frequent: list[str]) -> DataFrame:
+    """Every record of the good loads' lines as a write: ``row_key``, ``load_no``, ``cells``, ``file_path`` and ``line_no``.
+
+    Records of the ``frequent`` keys are merged to one per load at once, without a
+    position, so that whoever brings the writes of a key together gets few of each.
+    """
+    fields = tab_fields("line")
+    often = F.substring_index("line", "\t", 1).isin(frequent)
+    rest = good.where(~often) if frequent else good
+    cells = F.struct(*record_columns(fields)[1:]).alias("cells")
+    writes = rest.select(F.get(fields, 0).alias(KEY), "load_no", cells, "file_path", "line_no")
+    return writes.unionByName(writes_per_load(good, good.where(often)), allowMissingColumns=True) if frequent else writes
+
+
 def load_changes(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY) -> DataFrame:
     """Audit of each load: status, line counts, and keys added, changed or rewritten unchanged.
 

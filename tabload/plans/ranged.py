@@ -23,8 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabload.functions.fields import line_defect_reason
 from tabload.operators.keyed import KEY, WRITE_FAMILY, families_of, merge_versions
-from tabload.operators.loads import load_status, writes_per_load
+from tabload.operators.loads import all_writes
 from tabload.operators.ranges import bucket_of, ranked_keys
 from tabload.plans.catalog import delete_folder, folder_exists, run_folder
 
@@ -39,6 +40,13 @@ LOG_SCHEMA = (
 #: A new table has ranges but no rows yet.
 EMPTY_VERSION = -1
 
+#: Keys that at least one in so many lines has are merged before the others.
+FREQUENT = 100
+
+#: Lines that one task merges with the table, up to so many tasks; beyond that each takes more.
+TASK_LINES = 500_000
+MAX_TASKS = 256
+
 #: Folders that this process wrote, and so may delete.
 _made: set[str] = set()
 
@@ -152,28 +160,34 @@ class RangedTable:
         """
         known = [r[0] for r in self.log().where("event = 'load'").select("load_no").distinct().collect()]
         lines = lines.where(~F.col("load_no").isin(known)) if known else lines
-        good = [r[0] for r in load_status(lines).where("status = 'loaded'").select("load_no").collect()]
+        keys = lines.select("load_no", F.substring_index("line", "\t", 1).alias(KEY), line_defect_reason("line").isNotNull().alias("bad"))
+        found = keys.select("load_no", "bad", self._range_of(F.col(KEY)).alias("range_no")).groupBy("load_no", "range_no").agg(F.max("bad"), F.count("*")).collect()
+        failed = {load_no for load_no, _, bad, _ in found if bad}
+        good = sorted({r["load_no"] for r in found} - failed)
         if not good:
             return
-        good.sort()
-        writes = writes_per_load(lines, lines.where(F.col("load_no").isin(good)))
+        lines = lines.where(F.col("load_no").isin(good))
+        written: dict[int, list[int]] = {version: [] for version in range(self.version + 1, self.version + 1 + len(good))}
+        for load_no, range_no, _, _ in found:
+            if load_no not in failed:
+                written[self.version + 1 + good.index(load_no)].append(range_no)
+        frequent, bounds = _spread_of(lines, sum(n for load_no, _, _, n in found if load_no not in failed))
         version = (F.array_position(F.lit(good), F.col("load_no")) + self.version).alias(VERSION_COLUMN)
-        folder = run_folder(self.spark, "writes")
-        writes.select(KEY, F.col("cells").alias(family), version, self._range_of(F.col(KEY)).alias("range_no")).write.parquet(folder)
-        writes = self.spark.read.parquet(folder)
-        written: dict[int, dict[int, int]] = {}
-        for at, range_no, n in writes.groupBy(VERSION_COLUMN, "range_no").count().collect():
-            written.setdefault(at, {})[range_no] = n
-        self._write_versions(writes.drop("range_no"), family, dict(enumerate(good, self.version + 1)), written)
-        delete_folder(self.spark, folder)
-
-    def _write_versions(self, writes: DataFrame, family: str, loads: dict[int, int], written: dict[int, dict[int, int]]) -> None:
-        """Write the ranges in ``written`` with all their states from the first write on, and publish every version."""
+        writes = all_writes(lines, frequent).select(KEY, F.col("cells").alias(family), version, "file_path", "line_no")
+        self._write_versions(writes, family, dict(enumerate(good, self.version + 1)), written, bounds)
+
+    def _write_versions(self, writes: DataFrame, family: str, loads: dict[int, int], written: dict[int, list[int]], bounds: set[str]) -> None:
+        """Write the ranges in ``written`` with all their states from the first write on, and publish every version.
+
+        Tasks take the keys between two ``bounds`` or starts of ranges.
+        """
         first: dict[int, int] = {}
         for version in sorted(written, reverse=True):
             first |= dict.fromkeys(written[version], version)
         begins = F.get(F.lit([first.get(n, 0) for n in range(max(first) + 1)]), F.col("range_no"))
-        states = merge_versions(self._rows(self.ranges[n] for n in first), writes, VERSION_COLUMN, family)
+        cuts = sorted(bounds | {self.ranges[n].start_key for n in first} - {None})
+        share = bucket_of(F.col(KEY), cuts)
+        states = merge_versions(self._rows(self.ranges[n] for n in first), writes, VERSION_COLUMN, family, ("file_path", "line_no"), share, len(cuts) + 1)
         states = states.withColumn("range_no", self._range_of(F.col(KEY), first))
         # Versions before a range's first write read its older files.
         states = states.where((F.col("replaced_in") == 0) | (F.col("replaced_in") > begins))
@@ -181,12 +195,14 @@ class RangedTable:
         states.sortWithinPartitions("replaced_in", "range_no", KEY).write.partitionBy("replaced_in", "range_no").parquet(folder)
 
         found = self.spark.read.schema(f"{VERSION_COLUMN} long, replaced_in long, range_no int").parquet(folder)
-        added = found.select("range_no", F.greatest(VERSION_COLUMN, begins).alias("version"), F.lit(1).alias("n"))
-        removed = found.where("replaced_in > 0").select("range_no", "replaced_in", F.lit(-1))
+        added = found.select("range_no", F.greatest(VERSION_COLUMN, begins).alias("version"), F.lit(1).alias("n"), (F.col(VERSION_COLUMN) >= begins).cast("int").alias("new"))
+        removed = found.where("replaced_in > 0").select("range_no", "replaced_in", F.lit(-1), F.lit(0))
         growth: dict[tuple[int, int], int] = {}
+        n_written: dict[int, dict[int, int]] = {version: {} for version in loads}
         replaced: dict[int, list[int]] = {n: [] for n in first}
-        for n, version, change, least in added.union(removed).groupBy("range_no", "version").agg(F.sum("n"), F.min("n")).collect():
+        for n, version, change, least, new in added.union(removed).groupBy("range_no", "version").agg(F.sum("n"), F.min("n"), F.sum("new")).collect():
             growth[n, version] = change
+            n_written[version][n] = new
             if least < 0:
                 replaced[n].append(version)
 
@@ -198,7 +214,7 @@ class RangedTable:
                 older = tuple(f"{folder}/replaced_in={v}/range_no={n}" for v in sorted(replaced[n]) if v > version)
                 new[n] = KeyRange(n, ranges[n].start_key, f"{folder}/replaced_in=0/range_no={n}", held + growth[n, version], version, older)
                 _made.update(new[n].folders)
-            entries += _log_entries("load", load_no, ranges, new, written[version])
+            entries += _log_entries("load", load_no, ranges, new, n_written[version])
             ranges = ranges | new
         self._publish(entries)
         self.version, self.ranges = max(loads), ranges
@@ -308,6 +324,20 @@ def _log_entries(event: str, load_no: int | None, before: dict[int, KeyRange], n
     ]
 
 
+def _spread_of(lines: DataFrame, n_lines: int) -> tuple[list[str], set[str]]:
+    """The frequent keys of ``lines``, and keys that cut the lines into about equal parts.
+
+    Both come from some of the lines, as they only decide which task merges what.
+    """
+    tasks = min(-(-n_lines // TASK_LINES), MAX_TASKS)
+    some = lines.select("line").sample(min(max(100 * tasks, 10_000) / n_lines, 1.0), seed=1)
+    counts = some.groupBy(F.substring_index("line", "\t", 1).alias(KEY)).count().orderBy(KEY).collect()
+    total = sum(n for _, n in counts)
+    frequent = [key for key, n in counts if n * FREQUENT >= total and n > 1]
+    rest = [key for key, n in counts if n * FREQUENT < total or n == 1 for _ in range(n)]
+    return frequent, {rest[i * len(rest) // tasks] for i in range(1, tasks)} if rest else set()
+
+
 def _starts(rows: DataFrame, n_ranges: int) -> list[str | None]:
     """Where each of ``n_ranges`` equal parts of the keys starts; None for parts without a start of their own."""
     ranked, n = ranked_keys(rows)

@@ -61,6 +61,17 @@ def test_loads_given_together_write_each_state_of_a_row_once(spark, folder):
         assert users(table, n) == OLD | ({"a": str(n)} if n else {}) | {f"x{i}": "new" for i in range(1, n + 1)}
 
 
+def test_lines_are_merged_with_the_table_at_once(spark, folder, monkeypatch):
+    monkeypatch.setattr("tabload.plans.ranged.run_folder", lambda *_: pytest.fail("lines are copied to a folder first"))
+    table = new_table(spark, folder)
+    # One key is in a third of the lines, and others come twice.
+    loads = {n: [rec(k, f"{n}.{i}") for i in range(100) for k in ("hot", f"x{i}", f"x{i // 2}")] for n in (1, 2)}
+    table.load(lines(spark, loads))
+    last = {f"x{i}": f"2.{max(i, 2 * i + 1 if i < 50 else 0)}" for i in range(100)}
+    assert users(table) == OLD | {"hot": "2.99"} | last
+    assert sorted(tuple(r) for r in table.log().where("event = 'load'").select("load_no", "n_written", "n_new", "n_rows").collect()) == [(1, 101, 101, 103), (2, 101, 0, 103)]
+
+
 def test_loads_keep_columns_that_are_no_family(spark, folder):
     rows = spark.createDataFrame([("a", None, None, 7)], f"{ROWS}, size int")
     table = create_ranged_table(spark, f"{folder}/t", rows, 1)
