@@ -23,6 +23,12 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(SharedTables(docs.sparkSession).save(ids), "doc_id", "left_anti").select(docs.columns)
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts go to Python 2 MB at a time; the session keeps that setting, as its caller computes the rows."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+    return docs
+
+
 def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents without a language: null texts and texts without letters."""
     found = identify_languages(docs, learn_languages(docs))
@@ -36,7 +42,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave passages that repeat across documents only where they come first."""
-    return remove_passages(docs, repeated_passages(docs)).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = remove_passages(docs, repeated_passages(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return _in_small_batches(left.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode each text as piece ids, with the text that they spell."""
-    return encode_texts(docs, load_transducer(), spelt=True)
+    return _in_small_batches(encode_texts(docs, load_transducer(), spelt=True))
 
 
 STAGES = [

@@ -150,6 +150,31 @@ def test_python_gets_long_texts_in_small_batches(spark):
     assert sum(got) > 8_000_000 and max(got) < 3_000_000
 
 
+@pytest.mark.parametrize("module, run", [(language, language.learn_languages), (ngram_join, lambda docs: ngram_join.similar_documents(docs).collect())])
+def test_python_counts_long_texts_in_small_batches(spark, folder, monkeypatch, module, run):
+    cut = module.chunks
+
+    def noted(batches, column):
+        for batch in batches:
+            with open(f"{folder}/sizes", "a") as out:
+                print(batch.nbytes, file=out)
+            yield from cut([batch], column)
+
+    monkeypatch.setattr(module, "chunks", noted)
+    run(spark.range(0, 4000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("made up "), 250).alias("text"), F.lit("en").alias("lang")))
+    with open(f"{folder}/sizes") as sizes:
+        got = [int(n) for n in sizes]
+    assert sum(got) > 8_000_000 and max(got) < 3_000_000
+
+
+def test_each_text_is_cut_once(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two")], "doc_id long, text string")
+    found = spark.createDataFrame([(1, 0, 2), (2, 0, 2)], "doc_id long, first_word long, n_words long")
+    left = passages.remove_passages(docs, found)
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("without(") == 1
+    assert [tuple(r) for r in left.collect()] == [(1, "three")]
+
+
 def test_licenses(spark):
     # Misspelt on purpose.
     texts = [(1, "Code: Apache\nLicense, version 2. MIT license"), (2, "gnu generl public licens"), (3, "apache"), (4, "license mit"), *odd_texts()]
