stream_daily_traffic: move and remember each record as one text

Symptom: The stream of daily totals wrote four times as much shuffle data as the log it read.
Evidence: On 0.06 GB of log, 188 of 268 MB written went into telling repeated deliveries apart, as rows of seven text columns. The first batch also shuffled its totals to look up earlier ones, of which there are none.
Fix: Fields 0-6 are grouped as the one text they form in the log line, and named again afterwards. The first batch skips the look-up. The stream's state has another layout, so a checkpoint from before cannot be continued; Spark refuses it, and the README says to start again with a new folder and checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1203 -> 1023 s, shuffle 3.01 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.92 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 5961 -> 4628 s, shuffle 18.06 -> 13.01 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 5.52 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1337 -> 966 s, shuffle 3.00 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.92 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -15,6 +15,7 @@ from tabload.functions.fields import (
     KEY_TOO_LONG,
     RECORD_FIELDS,
     SHORT_LINE,
+    TAB,
     field_at,
     field_count,
     line_defect_reason,
@@ -79,6 +80,21 @@ def traffic_records(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_
     return kept.select(*keep, *record_columns(tab_fields("line")))
 
 
+def record_texts(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
+    """Every line with at least seven fields as one text ``record``, its fields 0-6 as they stand in the line.
+
+    Two texts are equal if and only if all seven fields are, and a text takes about half
+    the room of seven columns. So records are compared in this form wherever they are moved.
+    """
+    text = F.substring_index("line", TAB, N_RECORD_FIELDS).alias("record")
+    return traffic_records(lines, keep=(*keep, "line")).select(*keep, text)
+
+
+def named_records(texts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The traffic records, as from :func:`traffic_records`, that :func:`record_texts` gave as texts."""
+    return texts.select(*keep, *record_columns(F.split("record", TAB, -1)))
+
+
 def quarantined_lines(lines: DataFrame, keep: tuple[str, ...] = ("load_no", "file_path", "line_no")) -> DataFrame:
     """Lines a load rejects, verbatim, with ``n_fields`` and ``reason``.
 

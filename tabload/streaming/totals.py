@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from tabload.functions.fields import RECORD_FIELDS
-from tabload.operators.records import traffic_records
+from tabload.operators.records import named_records, record_texts
 from tabload.operators.usage import USER_DAY, daily_volumes
 from tabload.plans.catalog import delete_folder, subfolders
 
@@ -31,9 +30,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Each traffic record of a stream once, in the batch that brings it first, with its smallest ``load_no`` there."""
     # All rows of a micro-batch have one time, so only a record new in this batch has a single time.
-    seen = traffic_records(lines, keep=("load_no",)).withColumn("seen_at", F.current_timestamp())
-    records = seen.groupBy(*RECORD_FIELDS).agg(F.min("load_no").alias("load_no"), F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))
-    return records.where("first = last").drop("first", "last")
+    seen = record_texts(lines, keep=("load_no",)).withColumn("seen_at", F.current_timestamp())
+    records = seen.groupBy("record").agg(F.min("load_no").alias("load_no"), F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))
+    return named_records(records.where("first = last"), keep=("load_no",))
 
 
 class TotalsSink:
@@ -49,14 +48,14 @@ class TotalsSink:
         self.folder = folder.rstrip("/")
         self.summarise_every = summarise_every
 
-    def _standing(self, batch_id: int) -> DataFrame:
-        """The newest total of each user and day before batch ``batch_id``."""
+    def _standing(self, batch_id: int) -> DataFrame | None:
+        """The newest total of each user and day before batch ``batch_id``, or ``None`` for the first batch."""
         summary = (batch_id - 1) // self.summarise_every * self.summarise_every if batch_id else 0
         paths = [f"{self.folder}/published/batch={i}" for i in range(summary, batch_id)]
         if summary:
             paths.append(f"{self.folder}/standing/before={summary}")
         if not paths:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+            return None
         # Totals only grow in records, so the one with the most is the newest.
         newest = self.spark.read.schema(TOTALS_SCHEMA).parquet(*paths).groupBy(*USER_DAY).agg(F.max(F.struct(*TOTALS)).alias("t"))
         return newest.select(F.lit(None).cast("int").alias("load_no"), *USER_DAY, "t.*")
@@ -67,12 +66,14 @@ class TotalsSink:
         # Stored first, as two branches read it and the stream's state should be passed only once.
         arrived = f"{self.folder}/arrived/batch={batch_id}"
         daily_volumes(batch, "load_no").drop("n_unreadable").write.mode("overwrite").parquet(arrived)
-        new = self.spark.read.schema(TOTALS_SCHEMA).parquet(arrived)
-        met = new.select(F.col("day").alias("d"), F.col("userID").alias("u")).distinct()
-        before = self._standing(batch_id).join(met, F.col("day").eqNullSafe(F.col("d")) & (F.col("userID") == F.col("u")), "left_semi")
+        rows = new = self.spark.read.schema(TOTALS_SCHEMA).parquet(arrived)
+        standing = self._standing(batch_id)
+        if standing is not None:
+            met = new.select(F.col("day").alias("d"), F.col("userID").alias("u")).distinct()
+            rows = standing.join(met, F.col("day").eqNullSafe(F.col("d")) & (F.col("userID") == F.col("u")), "left_semi").unionByName(new)
         # A user's day has one row per load of the batch, after the total before them.
         so_far = Window.partitionBy(*USER_DAY).orderBy(F.col("load_no").asc_nulls_first())
-        totals = before.unionByName(new).select("load_no", *USER_DAY, *[F.sum(c).over(so_far).cast("long" if c == "n_records" else "decimal(38,0)").alias(c) for c in TOTALS])
+        totals = rows.select("load_no", *USER_DAY, *[F.sum(c).over(so_far).cast("long" if c == "n_records" else "decimal(38,0)").alias(c) for c in TOTALS])
         totals.where("load_no IS NOT NULL").write.mode("overwrite").parquet(f"{self.folder}/published/batch={batch_id}")
         delete_folder(self.spark, arrived)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabload.functions.fields import defect_reason, field_at, tab_fields
 from tabload.operators.contains import filter_contains
-from tabload.operators.records import extract_field, short_lines, split_fields, traffic_records
+from tabload.operators.records import extract_field, named_records, record_texts, short_lines, split_fields, traffic_records
 
 SPLITS = [
     ("adsfsf\tqerwrw", ["adsfsf", "qerwrw"]),
@@ -94,6 +94,16 @@ def test_records_keep_values_verbatim(spark):
     assert [(r["line_no"], r["n_fields"]) for r in short] == [(4, 2)]
 
 
+def test_records_are_the_same_after_being_texts(spark):
+    texts = [None, "", "\t" * 8, "a\tb", "a\tb\tc\td\te\tf\t", "a\tb\tc\td\te\tf\tg", "a\tb\tc\td\te\tf\tg\t\t", "a\tb\tc\td\te\tf\tg\th", "\t\t\t\t\t\t\tx", "\t\tc\t\t\t\t \t"]
+    df = spark.createDataFrame([(1, "f", i, t) for i, t in enumerate(texts)], "load_no int, file_path string, line_no long, line string")
+    want = traffic_records(df, keep=("line_no",)).orderBy("line_no").collect()
+    assert [r.line_no for r in want] == [5, 6, 7, 8, 9]
+    records = record_texts(df, keep=("line_no",))
+    assert named_records(records, keep=("line_no",)).orderBy("line_no").collect() == want
+    assert records.select("record").distinct().count() == 3
+
+
 def test_key_order_is_unsigned_bytes(spark):
     keys = ["a", "9", "😀", "Z", "10", "～", "é"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")

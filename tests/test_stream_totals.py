@@ -70,3 +70,10 @@ def test_streams_read_a_table_of_one_file_or_of_several(spark, folder, files):
 
 def test_a_stream_without_input_has_no_totals(spark, folder):
     assert published(spark, folder) == []
+
+
+def test_each_record_is_moved_and_remembered_as_one_text(spark):
+    lines = spark.createDataFrame([(2, "/l", 0, rec("u", 5)), (1, "/m", 0, rec("u", 5) + "\tmore"), (1, "/m", 1, None)], ingest.LOG_LINES_SCHEMA)
+    first = totals.first_deliveries(lines)
+    assert "hashpartitioning(record#" in first._jdf.queryExecution().executedPlan().toString()
+    assert [(r.load_no, r.userID, r.uploadTraffic) for r in first.collect()] == [(1, "u", "5")]
