@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from tabload.functions.fields import RECORD_FIELDS
 from tabload.operators.grouping import merge_groups
 from tabload.operators.loads import WRITE_ORDER
-from tabload.operators.records import traffic_records
+from tabload.operators.records import named_records, record_texts, traffic_records
 
 DAY_MS = 86_400_000
 UTC_PLUS_8_MS = 8 * 3_600_000
@@ -44,18 +44,18 @@ def user_sessions(lines: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     those without a readable time are left out. Records of one second are added up
     before sessions are formed, so a busy user costs at most a row per second.
     """
-    records = merge_groups(traffic_records(lines), RECORD_FIELDS, WRITE_ORDER)
+    records = named_records(merge_groups(record_texts(lines), ["record"], WRITE_ORDER))
     records = records.select("userID", record_time("time").alias("at"), _volume("uploadTraffic").alias("up"), _volume("downloadTraffic").alias("down")).where("at IS NOT NULL")
     seconds = records.groupBy("userID", "at").agg(F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,0)").alias(c) for c in ("up", "down")])
     # Session windows that touch are one, so a pause of just that length parts nothing.
-    sessions = seconds.groupBy("userID", F.session_window("at", f"{pause_seconds} seconds"))
-    return sessions.agg(
-        F.min("at").alias("session_start"),
-        F.max("at").alias("session_end"),
+    sessions = seconds.groupBy("userID", F.session_window("at", f"{pause_seconds} seconds")).agg(
         F.sum("n").alias("n_records"),
         F.sum("up").cast("decimal(38,0)").alias("upload_total"),
         F.sum("down").cast("decimal(38,0)").alias("download_total"),
-    ).drop("session_window")
+    )
+    # A window ends one pause after its last record.
+    end = F.col("session_window.end") - F.make_dt_interval(secs=F.lit(pause_seconds))
+    return sessions.select("userID", F.col("session_window.start").alias("session_start"), end.alias("session_end"), "n_records", "upload_total", "download_total")
 
 
 def top_hosts(lines: DataFrame, k: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabload.operators.contains import contains_by_grams
 from tabload.operators.keyed import merge_family
@@ -76,6 +77,18 @@ def test_sessions_end_after_a_longer_pause(spark):
     ]
 
 
+def test_sessions_move_no_more_than_they_need(spark):
+    rows = [("2026-03-04 10:00:00", "", "h", "p", "5"), ("2026-03-04 10:00:07", "", "h", "p", "6"), ("2026-03-04 10:00:18", "", "h", "p", "7")]
+    lines = records(spark, rows)
+    again = lines.withColumn("line", F.concat("line", F.lit("\tmore"))).unionByName(lines.withColumn("line", F.lit(None).cast("string")))
+    sessions = usage.user_sessions(lines.unionByName(again), 10)
+    assert [(r.userID, str(r.session_start), str(r.session_end), r.n_records, int(r.upload_total)) for r in sorted(sessions.collect())] == [
+        ("", "2026-03-04 10:00:00", "2026-03-04 10:00:07", 2, 11), ("", "2026-03-04 10:00:18", "2026-03-04 10:00:18", 1, 7)]
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    # Records are compared as one text, and the times of a session are those of its window.
+    assert "hashpartitioning(record#" in plan and "min(at" not in plan and "max(at" not in plan
+
+
 def test_hosts_are_ranked_by_distinct_users(spark):
     rows = [("t", "u1", "B.example", " p ", "1"), ("t", "u1", "b.example", "p", "1"), ("t", "u2", "a.example", "p", "1"), ("t", "u3", "c.example", "p", "1"),
             ("t", "u4", "C.example", "p", "1"), ("t", "", "d.example", "p", "1"), ("t", "", "", "", "1")]
