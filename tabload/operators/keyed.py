failed_load_gaps: find the failed loads once and merge without key order

Symptom: Looking up what failed loads carried read the log five times and computed the merged table's input twice.
Evidence: On 0.06 GB of log, 13.2 million rows were read for a log of 2.6 million: three times only to find which loads fail, once for the loads that succeed and once, in full, for the few that fail. The merge then sampled its input to cut key ranges, and its rows were shuffled again to be looked up by key.
Fix: Which loads fail is found once and stored. The failed loads' lines are selected by load number in the scan, so Parquet skips what holds none of them. The merge spreads rows by the hash of their key when the caller needs no order, and the look-up uses that; other callers get key order as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 808 -> 580 s, shuffle 4.92 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.51 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3590 -> 2466 s, shuffle 29.02 -> 28.25 GB, spill 4.92 -> 4.91 GB, read 18.17 -> 9.06 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 763 -> 558 s, shuffle 4.92 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.51 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -140,7 +140,7 @@ def _written_cells(fams: Families, updates: DataFrame, family: str) -> list[str]
 
 
 def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMILY,
-                 position: str | None = None) -> DataFrame:
+                 position: str | None = None, ordered: bool = True) -> DataFrame:
     """Upsert one family: each update row replaces all cells of ``family`` for its key.
 
     ``table`` holds ``row_key`` and one struct per family (unique keys).
@@ -157,7 +157,9 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     The result is range partitioned and sorted by row key: the union of both
     inputs is shuffled once by key range and reduced in place, so the table
     crosses the network once per merge and comes out ready to be written in
-    key order.
+    key order.  To find the ranges, Spark computes both inputs an extra time.
+    With ``ordered=False`` the rows are spread by the hash of their key
+    instead, which spares that and suits a result that is joined by key.
     """
     fams = families_of(table)
     written = _written_cells(fams, updates, family)
@@ -192,11 +194,12 @@ def merge_family(table: DataFrame, updates: DataFrame, family: str = WRITE_FAMIL
     if position:
         aggs.append(F.max_by(position, "_rank").alias(position))
     aggs += [F.max_by(f"{family}.{q}", -F.col("_src")).alias(f"_stored_{q}") for q in untouched]
-    merged = both.repartitionByRange(F.col(KEY)).groupBy(KEY).agg(*aggs)
+    spread = both.repartitionByRange(F.col(KEY)) if ordered else both.repartition(F.col(KEY))
+    merged = spread.groupBy(KEY).agg(*aggs)
     for q in untouched:
         cell = F.col(family).withField(q, F.col(f"_stored_{q}"))
         merged = merged.withColumn(family, cell).drop(f"_stored_{q}")
-    return merged.sortWithinPartitions(KEY)
+    return merged.sortWithinPartitions(KEY) if ordered else merged
 
 
 def merge_versions(table: DataFrame, updates: DataFrame, version: str, family: str = WRITE_FAMILY, order: Sequence[str] = (), share: Column | None = None, shares: int = 1) -> DataFrame:

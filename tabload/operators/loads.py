@@ -68,6 +68,15 @@ def good_load_lines(lines: DataFrame, status: DataFrame | None = None):
     return lines.join(broadcast_if_small(good), "load_no", "left_semi"), None
 
 
+def failed_load_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Lines of the loads that fail, selected in the same ways as in :func:`good_load_lines`."""
+    failed = status.where("status = 'failed'").select("load_no")
+    rows = collect_if_small(failed)
+    if rows is not None:
+        return lines.where(F.col("load_no").isin([r["load_no"] for r in rows]))
+    return lines.join(broadcast_if_small(failed), "load_no", "left_semi")
+
+
 def accepted_records(lines: DataFrame, key: str = "time") -> DataFrame:
     """Records of lines that would load on their own: seven fields and a valid key."""
     return loadable_records(lines, WRITE_ORDER, key)
@@ -255,15 +264,15 @@ def cell_versions(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY
     )
 
 
-def failed_load_gaps(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY) -> DataFrame:
+def failed_load_gaps(lines: DataFrame, table: DataFrame, family: str = WRITE_FAMILY, status: DataFrame | None = None) -> DataFrame:
     """What ``table`` holds for each key that a failed load of ``lines`` carried.
 
     One row per failed load and key among its well-formed lines: ``load_no``,
     ``row_key``, ``state`` and the table's cells. The state compares them with the load's
-    last record for the key: ``missing`` (no row), ``same`` or ``different``.
+    last record for the key: ``missing`` (no row), ``same`` or ``different``. ``status``
+    may pass the :func:`load_status` of the lines when the caller has it already.
     """
-    failed = load_status(lines).where("status = 'failed'").select("load_no")
-    records = accepted_records(lines.join(broadcast_if_small(failed), "load_no", "left_semi"))
+    records = accepted_records(failed_load_lines(lines, status if status is not None else load_status(lines)))
     lost = last_written(records, ["time", "load_no"], ["file_path", "line_no"], CELL_QUALIFIERS)
     lost = lost.select(F.col("time").alias(KEY), "load_no", F.struct(*CELL_QUALIFIERS).alias("_lost"))
     found = lost.join(table.select(KEY, family, F.lit(True).alias("_found")), KEY, "left")

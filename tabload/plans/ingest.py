@@ -90,10 +90,10 @@ def ingest_log(spark: SparkSession, lines: DataFrame, table: str, home: str | No
 
 
 def merged_with_loads(stored: DataFrame, lines: DataFrame, status: DataFrame | None = None,
-                      family: str = WRITE_FAMILY, key: str = "time") -> DataFrame:
-    """The rows of ``stored`` after every good load of ``lines``, in key order; nothing is written."""
+                      family: str = WRITE_FAMILY, key: str = "time", ordered: bool = True) -> DataFrame:
+    """The rows of ``stored`` after every good load of ``lines``, in key order if ``ordered``; nothing is written."""
     good, _ = good_load_lines(lines, status if status is not None else load_status(lines, key))
-    return merge_family(stored, _updates(stored, accepted_records(good, key), family, key), family)
+    return merge_family(stored, _updates(stored, accepted_records(good, key), family, key), family, ordered=ordered)
 
 
 def _updates(stored: DataFrame, records: DataFrame, family: str, key: str = "time") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabload.functions.fields import RECORD_FIELDS
 from tabload.operators import contains, keyed, loads
+from tabload.operators.materialize import materialize
 from tabload.plans import catalog, erasure, ingest
 from tabload.queries.common import keyed_table, run_database
 from tabload.sources.files import file_lines
@@ -86,7 +87,10 @@ def cell_version_history(spark: SparkSession, root: str) -> DataFrame:
 def failed_load_gaps(spark: SparkSession, root: str) -> DataFrame:
     """For each key that a failed load carried: whether the loaded table lacks it, or holds the same or other cells."""
     lines = read_log_lines(spark, root)
-    return loads.failed_load_gaps(lines, ingest.merged_with_loads(read_input(spark, root, "keyed_rows"), lines))
+    # Both the table and the gaps depend on which loads fail, so that is found once.
+    status = materialize(loads.load_status(lines))
+    table = ingest.merged_with_loads(read_input(spark, root, "keyed_rows"), lines, status, ordered=False)
+    return loads.failed_load_gaps(lines, table, status=status)
 
 
 def load_log_folders(spark: SparkSession, root: str) -> DataFrame:

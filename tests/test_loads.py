@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabload.operators.keyed import DEFAULT_FAMILIES, flatten_table
+from tabload.operators.loads import failed_load_gaps as find_gaps
 from tabload.plans import catalog
 from tabload.plans.ingest import ingest_log, ingest_with_quarantine
+from tabload.queries.loads import failed_load_gaps
 
 LINES = "load_no int, file_path string, line_no long, line string"
 
@@ -152,3 +154,32 @@ def test_empty_input_creates_empty_table(spark, folder):
     assert spark.catalog.tableExists(name)
     assert spark.table(name).count() == 0
     assert spark.table(name).columns == ["row_key", "colfamily", "tags"]
+
+
+def test_gaps_of_failed_loads_are_found_in_two_passes_over_the_records(spark, folder):
+    cells = "struct<userID: string, serverIP: string, hostName: string, spName: string, uploadTraffic: string, downloadTraffic: string>"
+    held = tuple(rec("", "a").split("\t")[1:])
+    stored = [("kept", held, None), ("tagged", None, ("x", "y")), ("null", (None, *held[1:]), None), ("unasked", held, None)]
+    spark.createDataFrame(stored, f"row_key string, colfamily {cells}, tags struct<label: string, source: string>").write.parquet(f"{folder}/keyed_rows.parquet")
+    loads = {
+        1: [rec("new", "b"), rec("kept", "a")],
+        2: [rec("kept", "z"), rec("kept", "a"), rec("tagged", "a"), rec("null", ""), rec("lost", "c"), rec("new", "c"), rec("", "a"), "short"],
+        3: [rec("new", "c") + "\tmore"],
+        4: [rec("lost", "d"), rec("lost", "d"), rec("k" * 32768, "a"), rec("new", "b")],
+    }
+    lines = [(n, f"/l/{n}.log", i, line) for n, texts in loads.items() for i, line in enumerate(texts)]
+    spark.createDataFrame(lines, LINES).write.parquet(f"{folder}/log_lines.parquet")
+    gaps = failed_load_gaps(spark, folder)
+    assert sorted((r.load_no, r.row_key, r.state, r.userID) for r in gaps.select("load_no", "row_key", "state", F.coalesce("userID", F.lit("-")).alias("userID")).collect()) == [
+        (2, "kept", "same", "a"), (2, "lost", "missing", "-"), (2, "new", "same", "c"), (2, "null", "different", "-"), (2, "tagged", "different", "-"),
+        (4, "lost", "missing", "-"), (4, "new", "different", "c")]
+    plan = gaps._jdf.queryExecution().executedPlan().toString()
+    # Which loads fail is known by then, and rows that are looked up by key need no order.
+    assert plan.count("ReadSchema: struct<load_no:int") == 2 and "PushedFilters: [In(load_no" in plan
+    assert "rangepartitioning" not in plan
+
+
+def test_no_failed_load_leaves_no_gap(spark, folder):
+    table = spark.createDataFrame([], "row_key string, colfamily struct<userID: string, serverIP: string, hostName: string, spName: string, uploadTraffic: string, downloadTraffic: string>")
+    assert find_gaps(spark.createDataFrame([(1, "/l", 0, rec("k", "a"))], LINES), table).count() == 0
+    assert find_gaps(spark.createDataFrame([], LINES), table).count() == 0
